@@ -289,3 +289,25 @@ def column_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
         numeric = isinstance(fields[r["col"]], T.NumericType)
         out[r["col"]] = r["m"]["num"] if numeric else r["m"]["val"]
     return out
+
+
+def order_statistic(df: DataFrame, value_col: str, k: int, bins: int = 1024, cap: int = 200_000) -> float | None:
+    """The k-th smallest (0-based) non-null value of a column, exactly, by
+    the same bracket narrowing as :func:`exact_quantiles`."""
+    spark = df.sparkSession
+    keys = [_GROUP]
+    base = _values(df, value_col, ()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        r = base.agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+        if r["n"] == 0 or not 0 <= k < r["n"]:
+            return None
+        schema = "__grp int, k long, lo double, hi double, below long, cnt long"
+        state = [0, k, r["lo"], r["hi"], 0, r["n"]]
+        while state[5] > cap and state[2] < state[3]:
+            sdf = spark.createDataFrame([tuple(state)], schema)
+            n = _refine(base, sdf, keys, bins, cap, materialize=False).first()
+            state = [0, k, n["lo"], n["hi"], n["below"], n["cnt"]]
+        sdf = spark.createDataFrame([tuple(state)], schema)
+        return _pick(base, sdf, keys).first()["value"]
+    finally:
+        base.unpersist()

@@ -390,24 +390,24 @@ def anova_oneway(df: DataFrame, factors: Sequence[str], target: str) -> DataFram
     wf = Window.partitionBy("column")
     groups = groups.withColumns(
         {
-            "N": F.sum("n").over(wf),
-            "k": F.count("*").over(wf),
+            "n_total": F.sum("n").over(wf),
+            "levels": F.count("*").over(wf),
             "grand": F.sum(F.col("n") * F.col("m")).over(wf) / F.sum("n").over(wf),
         }
     )
     per = groups.groupBy("column").agg(
-        F.first("k").alias("k"),
-        F.first("N").alias("N"),
+        F.first("levels").alias("levels"),
+        F.first("n_total").alias("n_total"),
         F.sum(F.col("n") * F.pow(F.col("m") - F.col("grand"), 2)).alias("ssb"),
         F.sum("ssw").alias("ssw"),
-    ).where(F.col("k") >= 2)
-    d1 = (F.col("k") - 1).cast("int")
-    d2 = (F.col("N") - F.col("k")).cast("long")
+    ).where(F.col("levels") >= 2)
+    d1 = (F.col("levels") - 1).cast("int")
+    d2 = (F.col("n_total") - F.col("levels")).cast("long")
     f = F.try_divide(F.col("ssb") / d1, F.col("ssw") / d2)
     out = per.select(
         F.col("column").alias("factor"),
-        F.col("k").cast("int").alias("groups"),
-        F.col("N").cast("long").alias("n"),
+        F.col("levels").cast("int").alias("groups"),
+        F.col("n_total").cast("long").alias("n"),
         d1.alias("df_between"),
         d2.alias("df_within"),
         f.alias("f"),

@@ -26,6 +26,9 @@ def build_session(master: str | None = None, app_name: str = "dwellframe", **con
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
+    if master and master.startswith("local"):
+        # Local mode runs every task inside the driver JVM.
+        defaults["spark.driver.memory"] = "16g"
     defaults.update(conf)
     for k, v in defaults.items():
         b = b.config(k, v)
