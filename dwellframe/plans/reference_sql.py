@@ -195,3 +195,60 @@ ORACLES = {
     "range_violations": RANGE_VIOLATIONS_SQL,
     "date_parts": DATE_PARTS_SQL,
 }
+
+
+def _mode_of(col: str) -> str:
+    return f"(SELECT {col} FROM ex WHERE {col} IS NOT NULL GROUP BY {col} ORDER BY count(*) DESC, {col} LIMIT 1)"
+
+
+_FURNISHING_CASE = " ".join(f"WHEN {_q(k)} THEN {_q(v)}" for k, v in L.FURNISHING_LABELS.items())
+
+CLEAN_LISTINGS_SQL = f"""
+WITH ex AS (
+  SELECT listing_id, {_price('gia')} AS gia, {_first_number('dien_tich')} AS DienTich_m2,
+         {_district('dia_chi')} AS Quan, {_rooms('phong_ngu')} AS phong_ngu, {_rooms('phong_tam')} AS phong_tam,
+         CASE WHEN dac_diem IS NULL THEN 'KXĐ' ELSE 'Phải' END AS CanGoc,
+         tinh_trang_bds, loai, giay_to, tinh_trang_noi_that, huong_cua_chinh, huong_ban_cong
+  FROM listings_raw),
+modes AS (SELECT {_mode_of('tinh_trang_bds')} AS m_bds, {_mode_of('loai')} AS m_loai,
+                 {_mode_of('phong_ngu')} AS m_pn, {_mode_of('phong_tam')} AS m_pt),
+filled AS (
+  SELECT listing_id, gia, DienTich_m2, Quan, coalesce(phong_ngu, m_pn) AS phong_ngu,
+         coalesce(phong_tam, m_pt) AS phong_tam, CanGoc, coalesce(tinh_trang_bds, m_bds) AS tinh_trang_bds,
+         coalesce(loai, m_loai) AS loai_f, coalesce(giay_to, ' Giấy tờ khác') AS giay_to,
+         CASE {_strip("coalesce(tinh_trang_noi_that, 'Bàn giao thô')")} {_FURNISHING_CASE} END AS tinh_trang_noi_that,
+         coalesce(huong_cua_chinh, 'Khác') AS huong_cua_chinh, coalesce(huong_ban_cong, 'Khác') AS huong_ban_cong,
+         CASE WHEN DienTich_m2 <> 0 THEN gia / DienTich_m2 END AS Gia_m2
+  FROM ex, modes),
+ranged AS (SELECT * FROM filled WHERE DienTich_m2 BETWEEN 30 AND 110),
+q AS (SELECT quantile_cont(Gia_m2, 0.25) AS q1, quantile_cont(Gia_m2, 0.75) AS q3 FROM ranged),
+kept AS (
+  SELECT ranged.* FROM ranged, q
+  WHERE (Gia_m2 IS NULL OR Gia_m2 BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AND gia IS NOT NULL)
+SELECT listing_id, Quan, {_type_case('loai_f')} AS loai, giay_to, CanGoc, tinh_trang_bds, tinh_trang_noi_that,
+       huong_cua_chinh, huong_ban_cong, gia, DienTich_m2, Gia_m2, phong_ngu, phong_tam,
+       phong_ngu + phong_tam AS TongPhong,
+       CASE WHEN phong_ngu + 1 <> 0 THEN DienTich_m2 / (phong_ngu + 1) END AS DienTich_per_Phong,
+       CASE WHEN phong_tam + 1 <> 0 THEN phong_ngu / (phong_tam + 1) END AS TyLe_Ngu_Tam,
+       CASE WHEN gia > -1 THEN ln(1 + gia) END AS Log_Gia
+FROM kept
+"""
+
+DISTRICT_UNIT_PRICE_MEDIAN_SQL = f"""
+WITH clean AS ({CLEAN_LISTINGS_SQL})
+SELECT Quan, count(*) AS n, quantile_cont(Gia_m2 * 1000, 0.5) AS median_unit_price FROM clean GROUP BY Quan
+"""
+
+PRICE_SEGMENT_SQL = f"""
+WITH clean AS ({CLEAN_LISTINGS_SQL}),
+seg AS (SELECT CASE WHEN gia >= 10 THEN 'Luxury_Segment' ELSE 'Mass_Market' END AS Phan_Khuc FROM clean WHERE gia >= 0.8)
+SELECT Phan_Khuc, count(*) AS n, count(*) / (SELECT count(*) FROM seg) AS share FROM seg GROUP BY Phan_Khuc
+"""
+
+ORACLES.update(
+    {
+        "clean_listings": CLEAN_LISTINGS_SQL,
+        "district_unit_price_median": DISTRICT_UNIT_PRICE_MEDIAN_SQL,
+        "price_segment": PRICE_SEGMENT_SQL,
+    }
+)

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from dwellframe.plans import parsing, staff
+from dwellframe.plans import cleaning, parsing, staff
 from dwellframe.plans.reference_sql import ORACLES
 
 JOBS = {
@@ -30,6 +30,9 @@ JOBS = {
     "scale_standard": staff.scale_standard_job,
     "outliers_zscore": staff.outliers_zscore_job,
     "date_parts": staff.date_parts_job,
+    "clean_listings": cleaning.clean_listings_job,
+    "district_unit_price_median": cleaning.district_unit_price_median_job,
+    "price_segment": cleaning.price_segment_job,
 }
 
 
@@ -37,7 +40,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.10g}")
+        # Ten significant digits, and nothing below 1e-12 (ln(1 + x) against
+        # log1p differs there).
+        return float(f"{round(v, 12):.10g}")
     if hasattr(v, "isoformat"):
         return v.replace(tzinfo=None).isoformat() if hasattr(v, "tzinfo") else v.isoformat()
     return v
