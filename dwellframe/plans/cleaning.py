@@ -22,7 +22,8 @@ from dwellframe.sources.tables import read_listings
 
 
 def clean_from(spark: SparkSession, folder: str) -> DataFrame:
-    return L.clean_listings(read_listings(spark, folder, require_rows=True))
+    # clean_listings itself stops on an empty table, after its single scan.
+    return L.clean_listings(read_listings(spark, folder))
 
 
 def clean_listings_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -214,6 +214,8 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     # instead of re-running the text parsers, and lost executors recompute
     # from the checkpoint rather than from the raw pages.
     df = extract_listing(raw).checkpoint(eager=True)
+    if df.isEmpty():
+        raise ValueError("the raw listings table has no rows")
     df = impute_mode(df, MODE_FILLED)
     df = impute_constant(df, FILL_CONSTANTS)
     df = df.withColumns(
