@@ -18,6 +18,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from dwellframe.llm.blocks import per_text, shingles, text_blocks, words
 
+#: Least score of a text that is worth keeping.
+ACCEPT = 0.3
 STATISTICS = (
     "words",
     "upper",

@@ -27,6 +27,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 #: Distinct words and arcs that one process remembers before it starts afresh.
 _REMEMBER = 400_000
@@ -195,9 +196,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, ids: bool = True) -> DataFram
     new = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * ids
     docs = docs.drop(*new)
     place = docs.columns.index("text")
-    schema = docs.schema.add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
-    if ids:
-        schema = schema.add("token_ids", "array<int>")
+    kinds = [T.LongType(), T.StringType(), T.StringType(), T.ArrayType(T.IntegerType())]
+    schema = T.StructType([*docs.schema.fields, *map(T.StructField, new, kinds)])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(vocabulary)
