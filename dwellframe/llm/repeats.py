@@ -6,7 +6,7 @@ strings share a file, and files with a single document drop out. The strings of
 a file overlap, and travel as one short segment of text.
 
 The segments of many files together are then indexed by a Burrows-Wheeler
-transform. Starting from the interval of all suffixes, every interval is extended
+transform. Starting from the intervals of short strings, every interval is extended
 backwards by each character before it, breadth first; the first interval to end
 at a boundary between two suffixes gives the length of their common prefix, and
 lengths come in increasing order. At ``MIN_BYTES`` the search stops: boundaries
@@ -30,8 +30,10 @@ GRAM = 20
 _SPAN = MIN_BYTES - GRAM + 1  # grams in a string
 _FILTER_BITS = 27
 _BLOCK = 4 << 20
-#: Bytes of segments that one transform indexes, and of gram hashes that one task compares.
-_INDEX_BYTES = 4 << 20
+_STEP = 1 << 15
+_LOW = np.uint64(0xFFFF)
+#: Bytes of segments that one transform indexes, and of hashes or segments that one task takes.
+_INDEX_BYTES = 1 << 20
 _TASK_BYTES = 32 << 20
 
 
@@ -40,16 +42,20 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     n = len(data) - MIN_BYTES + 1
     if n <= 0:
         return (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 2
-    at = np.arange(len(data) - GRAM + 1)
-    grams = PrefixHashes(data).of(at, at + GRAM)
-    # The low bits hold the place, so that of equal grams the first is the least.
-    least = grams & ~np.uint64(0xFFFFFFFF) | at.astype(np.uint64)
-    width = 1
-    while width * 2 <= _SPAN:
-        least = np.minimum(least[: len(least) - width], least[width:])
-        width *= 2
-    least = np.minimum(least[:n], least[_SPAN - width :][:n])
-    place = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    grams, place = np.empty(n, np.uint64), np.empty(n, np.int64)
+    for at in range(0, n, _STEP):  # small enough for the processor's cache
+        stop = min(at + _STEP, n)
+        p = PrefixHashes(data[at : stop + MIN_BYTES - 1])
+        hashes = mix((p.sums[GRAM:] - p.sums[:-GRAM]) * p.down[: len(p.sums) - GRAM])
+        # The low bits hold the place, so that of equal grams the first is the least.
+        least = hashes & ~_LOW | np.arange(len(hashes), dtype=np.uint64)
+        width = 1
+        while width * 2 <= _SPAN:
+            least = np.minimum(least[:-width], least[width:])
+            width *= 2
+        least = np.minimum(least[: stop - at], least[_SPAN - width :][: stop - at])
+        own = (least & _LOW).astype(np.int64)
+        grams[at:stop], place[at:stop] = hashes[own], own + at
     valid = np.zeros(n + 1, np.int32)
     full = np.diff(bounds) >= MIN_BYTES
     np.add.at(valid, bounds[:-1][full], 1)
@@ -61,71 +67,101 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     last = np.append(first[1:], n) - 1
     keep = valid[first]
     first, last = first[keep], last[keep]
-    return grams[place[first]], first, last
+    return grams[first], first, last
 
 
 def equal_strings(text: np.ndarray, depth: int = MIN_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of a cyclic text in order, and where groups with ``depth`` equal bytes begin."""
     n = len(text)
-    rank = np.zeros(n, np.uint64)
-    for k in range(8):
-        rank |= np.roll(text, -k).astype(np.uint64) << np.uint64(56 - 8 * k)
-    width = 8
+    bits = np.uint64(max(n - 1, 1).bit_length())
+    place = np.arange(n, dtype=np.uint64)
+    key = np.zeros(n, np.uint64)
+    width = first = min(5, depth)
+    for k in range(width):
+        key = key << np.uint64(8) | np.roll(text, -k)
+    groups = None
     while True:
-        order = np.argsort(rank, kind="stable")
+        if bits <= 21:
+            # A key and its place fit in one number, and numbers sort faster than places by key.
+            ordered = np.sort(key << bits | place)
+            order = (ordered & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int32)
+            ordered >>= bits
+        else:
+            order = np.argsort(key)
+            ordered = key[order]
+        new = np.r_[True, ordered[1:] != ordered[:-1]]
+        if groups is None:
+            groups = np.flatnonzero(new).astype(np.int32)
         if width >= depth:
             break
-        ordered = rank[order]
         dense = np.empty(n, np.uint64)
-        dense[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]]).astype(np.uint64)
-        rank = dense << np.uint64(32) | np.roll(dense, -width)
+        dense[order] = np.cumsum(new, dtype=np.uint64) - np.uint64(1)
+        key = dense << bits | np.roll(dense, -width)
         width *= 2
     before = text[order - 1]
-    back = np.empty(n, np.int64)  # where a suffix lies once the character before it is added
     by_char = np.argsort(before, kind="stable")
-    back[by_char] = np.arange(n)
-    head = np.append(before[by_char], 0)
-    change = np.append(head[1:n] != head[: n - 1], True) if n else np.zeros(0, bool)
+    back = np.empty(n, np.int32)  # where a suffix lies once the character before it is added
+    back[by_char] = np.arange(n, dtype=np.int32)
+    head = before[by_char]
+    change = np.append(head[1:] != head[:-1], True)
     open_ = np.ones(n + 1, bool)  # boundaries whose common prefix isn't known yet
-    stamp = np.full(n + 2, -1, np.int64)
-    lows, highs = np.array([0]), np.array([n])
-    open_[[0]] = False
-    for _ in range(depth):
+    stamp = np.full(n + 2, -1, np.int32)
+    # The first sort gives the intervals of the shortest strings.
+    lows, highs = groups, np.append(groups[1:], np.int32(n))
+    open_[lows] = open_[n] = False
+    for _ in range(first, depth):
         if not len(lows):
             break
         size = highs - lows
-        own = np.repeat(np.arange(len(lows)), size)
-        rows = back[np.arange(len(own)) + np.repeat(lows - np.cumsum(size) + size, size)]
+        own = np.repeat(np.arange(len(lows), dtype=np.int32), size)
+        rows = back[np.arange(len(own), dtype=np.int32) + np.repeat(lows - np.cumsum(size, dtype=np.int32) + size, size)]
         stamp[rows] = own
         ends = np.sort(rows[(stamp[rows + 1] != own) | change[rows]])
         starts = np.sort(rows[(stamp[rows - 1] != own) | change[rows - 1] | (rows == 0)])
         stamp[rows] = -1
         new = open_[ends + 1]
-        lows, highs = starts[new], ends[new] + 1
+        lows, highs = starts[new], ends[new] + np.int32(1)
         open_[highs] = False
     return order, np.flatnonzero(~open_[:n])
 
 
-def _first_documents(contents: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every string of the segments, the least document that has it; and the segments' bounds."""
-    text = np.frombuffer(b"".join(contents), np.uint8)
-    sizes = np.fromiter(map(len, contents), np.int64, len(contents))
-    ends = np.cumsum(sizes)
-    counts = sizes - MIN_BYTES + 1
-    none = np.iinfo(np.int64).max
-    doc = np.repeat(docs, sizes)
-    full = np.arange(len(text)) <= np.repeat(ends - MIN_BYTES, sizes)
-    doc[~full] = none
+def _first_documents(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For every string of the segments, the least document that has it."""
+    full = np.arange(len(text)) <= np.repeat(np.cumsum(sizes) - MIN_BYTES, sizes)
+    doc = np.where(full, np.repeat(docs, sizes), np.iinfo(np.int64).max)
     order, groups = equal_strings(text)
     least = np.minimum.reduceat(doc[order], groups)
     out = np.empty(len(text), np.int64)
     out[order] = np.repeat(least, np.diff(np.append(groups, len(text))))
-    return out[full], np.concatenate([[0], np.cumsum(counts)])
+    return out[full]
+
+
+def _pack(*arrays: np.ndarray) -> bytes:
+    """Arrays as one compressed string; their bytes are put in planes, which are more alike."""
+    head = np.array([len(arrays)] + [x for a in arrays for x in (len(a), a.itemsize)], np.int64)
+    body = b"".join([head.tobytes()] + [np.ascontiguousarray(a.view(np.uint8).reshape(-1, a.itemsize).T).tobytes() for a in arrays])
+    return len(body).to_bytes(8, "little") + pa.compress(body, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, kinds: tuple[type, ...]) -> list[np.ndarray]:
+    body = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    head = np.frombuffer(body, np.int64, 1 + 2 * len(kinds))
+    at, out = head.nbytes, []
+    for kind, (n, width) in zip(kinds, head[1:].reshape(-1, 2).tolist(), strict=True):
+        planes = np.frombuffer(body, np.uint8, n * width, at).reshape(width, n)
+        out.append(np.ascontiguousarray(planes.T).reshape(-1).view(kind))
+        at += n * width
+    return out
+
+
+def _gather(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of an array, one after another."""
+    ends = np.cumsum(sizes)
+    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)]
 
 
-def _shared_grams(texts: DataFrame) -> np.ndarray:
+def _shared_grams(texts: DataFrame, total: int) -> np.ndarray:
     """A bitmap of fixed size with the grams that more than one document is filed under."""
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # A 16th of all strings begins a new segment; five bytes of each hash travel.
     buckets = 1 << max(6, int(np.ceil(np.log2(max(total / 16 * 5 / _TASK_BYTES, 1)))))
     shift = np.uint64(64 - int(np.log2(buckets)))
@@ -144,8 +180,9 @@ def _shared_grams(texts: DataFrame) -> np.ndarray:
                 grams = grams[new | second]
                 cuts = np.searchsorted(grams >> shift, np.arange(buckets + 1, dtype=np.uint64))
                 low = (grams << (np.uint64(64) - shift)).byteswap().view(np.uint8).reshape(-1, 8)[:, :5]
-                rows = [low[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
-                yield pa.record_batch([pa.array(range(buckets), pa.int32()), pa.array(rows, pa.binary())], ["bucket", "grams"])
+                full = np.flatnonzero(cuts[1:] > cuts[:-1])
+                rows = [low[cuts[k] : cuts[k + 1]].tobytes() for k in full]
+                yield pa.record_batch([pa.array(full.astype(np.int32)), pa.array(rows, pa.binary())], ["bucket", "grams"])
 
     bits = _FILTER_BITS - int(np.log2(buckets))
 
@@ -178,98 +215,101 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias(key), "text").where(f"{key} IS NOT NULL AND octet_length(text) >= {MIN_BYTES}")
-    shared = spark.sparkContext.broadcast(_shared_grams(texts))
-
-    def candidates(block) -> tuple[np.ndarray, ...]:
-        grams, first, last = segments(block.data, block.bounds)
-        bit = (grams >> np.uint64(64 - int(np.log2(len(shared.value) * 8)))).astype(np.int64)
-        hit = shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
-        grams, first, last = grams[hit], first[hit], last[hit]
-        hashes = PrefixHashes(block.data).of(first, last + MIN_BYTES) ^ mix((last - first).astype(np.uint64))
-        return grams, first, last, hashes, np.searchsorted(block.bounds, first, "right") - 1
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shared = spark.sparkContext.broadcast(_shared_grams(texts, total))
+    buckets = max(16, -(-total // _TASK_BYTES * 2))
 
-    def emit_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per block and bucket, each different segment once, and where it stands."""
+        flags = shared.value
+        shift = np.uint64(64 - int(np.log2(len(flags) * 8)))
         for batch in batches:
             ids = np.asarray(batch.column(0))
             for block in text_blocks(batch.column(1), _BLOCK):
-                grams, first, last, hashes, owner = candidates(block)
-                doc = ids[owner + block.first]
-                order = np.lexsort((doc, hashes))
-                new = np.r_[True, hashes[order][1:] != hashes[order][:-1]] if len(order) else np.zeros(0, bool)
-                at = np.flatnonzero(new)
-                least, most = doc[order][at], doc[order][np.append(at[1:], len(order)) - 1] if len(at) else doc[:0]
-                one = order[at]
-                sizes = last[one] - first[one] + MIN_BYTES
-                offsets = np.concatenate([[0], np.cumsum(sizes)])
-                content = block.data[np.arange(offsets[-1]) + np.repeat(first[one] - offsets[:-1], sizes)]
-                binary = pa.Array.from_buffers(pa.binary(), len(one), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)])
-                columns = [pa.array(grams[one].view(np.int64)), pa.array(hashes[one].view(np.int64)), pa.array(least), pa.array(least != most), binary]
-                yield pa.record_batch(columns, ["gram", "segment", "doc", "many", "content"])
+                grams, first, last = segments(block.data, block.bounds)
+                bit = (grams >> shift).astype(np.int64)
+                hit = np.flatnonzero(flags[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+                first, last = first[hit], last[hit]
+                bucket = (mix(grams[hit]) % np.uint64(buckets)).astype(np.int64)
+                hashes = PrefixHashes(block.data).of(first, last + MIN_BYTES)
+                order = np.lexsort((hashes, bucket))
+                bucket, hashes, first, last = bucket[order], hashes[order], first[order], last[order]
+                owner = np.searchsorted(block.bounds, first, "right") - 1
+                new = np.r_[True, hashes[1:] != hashes[:-1]] if len(hashes) else np.zeros(0, bool)
+                cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True]) if len(bucket) else np.zeros(1, np.int64)
+                rows = []
+                for a, b in zip(cuts, cuts[1:], strict=False):
+                    one = np.flatnonzero(new[a:b]) + a
+                    sizes = last[one] - first[one] + MIN_BYTES
+                    doc = ids[owner[a:b] + block.first]
+                    base = np.array([doc.min()])
+                    content = _gather(block.data, first[one], sizes)
+                    counts = np.diff(np.append(one, b)).astype(np.uint32)
+                    places = (first[a:b] - block.bounds[owner[a:b]]).astype(np.uint32)
+                    rows.append(_pack(base, sizes.astype(np.uint8), counts, (doc - base).astype(np.uint64), places, content))
+                yield pa.record_batch([pa.array(bucket[cuts[:-1]].astype(np.int32)), pa.array(rows, pa.binary())], ["bucket", "segments"])
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rows come sorted by gram; whole files are indexed together."""
-        held: list[pa.RecordBatch] = []
-        size = 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.column(4).nbytes
-            if size >= _INDEX_BYTES:
-                table = pa.Table.from_batches(held).combine_chunks()
-                grams = np.asarray(table["gram"])
-                cut = int(np.searchsorted(grams, grams[-1]))
-                if cut:
-                    yield from _resolve(table.slice(0, cut))
-                    held = table.slice(cut).to_batches()
-                    size = sum(b.column(4).slice(0).nbytes for b in held)
-        if held:
-            yield from _resolve(pa.Table.from_batches(held).combine_chunks())
-
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    resolved = (
-        texts.mapInArrow(emit_segments, "gram long, segment long, doc long, many boolean, content binary")
-        .repartition(parts, "gram")
-        .sortWithinPartitions("gram", "segment", "doc")
-        .mapInArrow(resolve, "segment long, ends array<int>, docs array<long>")
-    )
-
-    def emit_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, list[bytes]] = {}
         for batch in batches:
-            for block in text_blocks(batch.column(1), _BLOCK):
-                _, first, _, hashes, owner = candidates(block)
-                ids = batch.column(0).take(pa.array(owner + block.first))
-                yield pa.record_batch([ids, pa.array(hashes.view(np.int64)), pa.array(first - block.bounds[owner])], [key, "segment", "place"])
-
-    return (
-        texts.mapInArrow(emit_places, f"{key} long, segment long, place long")
-        .join(resolved, "segment")
-        .select(key, "place", F.posexplode("docs").alias("run", "first_doc"), "ends")
-        .where(F.col("first_doc") < F.col(key))
-        .select(
-            key,
-            (F.col("place") + F.when(F.col("run") > 0, F.get("ends", F.col("run") - 1)).otherwise(0)).alias("begin"),
-            (F.col("place") + F.get("ends", "run") + MIN_BYTES - 1).alias("end"),
-        )
-    )
-
-
-def _resolve(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Runs of strings with the same first document, for segments that more than one document touches."""
-    segment, doc, many = (np.asarray(table[c]) for c in ("segment", "doc", "many"))
-    at = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-    again = np.diff(np.append(at, len(segment))) > 1
-    contents = table["content"].take(pa.array(at)).to_pylist()
-    least, bounds = _first_documents(contents, doc[at])
-    new = np.r_[True, least[1:] != least[:-1]]
-    new[bounds[:-1]] = True
-    run = np.flatnonzero(new)
-    run_end = np.append(run[1:], len(least))
-    owner = np.searchsorted(bounds, run, "right") - 1
-    useful = again | many[at] | np.bincount(owner, least[run] != doc[at][owner], len(at)).astype(bool)
-    keep = useful[owner]
-    ends, docs = run_end[keep] - bounds[owner[keep]], least[run[keep]]
-    offsets = pa.array(np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(at))[useful])]).astype(np.int32))
-    columns = [pa.array(segment[at][useful]), pa.ListArray.from_arrays(offsets, pa.array(ends.astype(np.int32))), pa.ListArray.from_arrays(offsets, pa.array(docs))]
-    yield pa.record_batch(columns, ["segment", "ends", "docs"])
+            for bucket, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                found.setdefault(bucket, []).append(packed)
+        while found:
+            for doc, begin, end in _repeats(found.popitem()[1]):
+                yield pa.record_batch([pa.array(doc), pa.array(begin), pa.array(end)], [key, "begin", "end"])
+
+    packed = texts.mapInArrow(emit, "bucket int, segments binary").repartition(buckets, "bucket")
+    return packed.mapInArrow(resolve, f"{key} long, begin long, end long")
+
+
+def _repeats(packed: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(document, begin, end) of strings that an earlier document has, from the segments of a bucket."""
+    parts = [_unpack(p, (np.int64, np.uint8, np.uint32, np.uint64, np.uint32, np.uint8)) for p in packed]
+    sizes = np.concatenate([p[1] for p in parts]).astype(np.int64)
+    counts = np.concatenate([p[2] for p in parts]).astype(np.int64)
+    docs = np.concatenate([p[0] + p[3].astype(np.int64) for p in parts])
+    places = np.concatenate([p[4] for p in parts]).astype(np.int64)
+    text = np.concatenate([p[5] for p in parts])
+    del parts
+    ends = np.cumsum(sizes)
+    hashes = PrefixHashes(text).of(ends - sizes, ends)
+    grams, _, _ = segments(text, np.append(0, ends))
+    order = np.lexsort((hashes, grams))
+    new = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
+    kind = np.empty(len(order), np.int64)
+    kind[order] = np.cumsum(new) - 1
+    one = order[new]  # each different segment, by its gram
+    owner = np.repeat(kind, counts)
+    least = np.full(len(one), np.iinfo(np.int64).max)
+    np.minimum.at(least, owner, docs)
+    by_kind = np.argsort(owner)
+    docs, places, counts = docs[by_kind], places[by_kind], np.bincount(owner, minlength=len(one))
+    del owner, by_kind
+    files = np.append(np.flatnonzero(np.r_[True, grams[one][1:] != grams[one][:-1]]), len(one))
+    bytes_to = np.append(0, np.cumsum(sizes[one]))
+    rows_to = np.append(0, np.cumsum(counts))
+    a = 0
+    while a < len(one):
+        # As many whole files as one index takes; a file alone may be larger.
+        b = int(files[max(np.searchsorted(bytes_to[files], bytes_to[a] + _INDEX_BYTES, "right") - 1, np.searchsorted(files, a) + 1)])
+        own = sizes[one[a:b]]
+        first = _first_documents(_gather(text, (ends - sizes)[one[a:b]], own), own, least[a:b])
+        strings = own - MIN_BYTES + 1
+        starts = np.cumsum(strings) - strings
+        change = np.r_[True, first[1:] != first[:-1]]
+        change[starts] = True
+        run = np.flatnonzero(change)
+        run_end = np.append(run[1:], len(first))
+        runs = np.searchsorted(run, np.append(starts, len(first)))
+        # Every place of a segment with every run of strings in it.
+        many = np.repeat(np.diff(runs), counts[a:b])
+        row = np.repeat(np.arange(rows_to[a], rows_to[b]), many)
+        which = np.repeat(np.repeat(runs[:-1], counts[a:b]) - np.cumsum(many) + many, many) + np.arange(len(row))
+        late = first[run[which]] < docs[row]
+        row, which = row[late], which[late]
+        shift = places[row] - np.repeat(starts, np.diff(runs))[which]
+        yield docs[row], shift + run[which], shift + run_end[which] + MIN_BYTES - 1
+        a = b
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
