@@ -140,7 +140,7 @@ def _pack(*arrays: np.ndarray) -> bytes:
     """Arrays as one compressed string; their bytes are put in planes, which are more alike."""
     head = np.array([len(arrays)] + [x for a in arrays for x in (len(a), a.itemsize)], np.int64)
     body = b"".join([head.tobytes()] + [np.ascontiguousarray(a.view(np.uint8).reshape(-1, a.itemsize).T).tobytes() for a in arrays])
-    return len(body).to_bytes(8, "little") + pa.compress(body, "zstd", asbytes=True)
+    return len(body).to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(body, asbytes=True)
 
 
 def _unpack(packed: bytes, kinds: tuple[type, ...]) -> list[np.ndarray]:
@@ -217,7 +217,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     texts = docs.select(F.col(key).cast("long").alias(key), "text").where(f"{key} IS NOT NULL AND octet_length(text) >= {MIN_BYTES}")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = spark.sparkContext.broadcast(_shared_grams(texts, total))
-    buckets = max(16, -(-total // _TASK_BYTES * 2))
+    buckets = max(16, -(-total // _TASK_BYTES * 8))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per block and bucket, each different segment once, and where it stands."""
@@ -272,8 +272,14 @@ def _repeats(packed: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
     text = np.concatenate([p[5] for p in parts])
     del parts
     ends = np.cumsum(sizes)
-    hashes = PrefixHashes(text).of(ends - sizes, ends)
-    grams, _, _ = segments(text, np.append(0, ends))
+    hashes, grams = np.empty(len(ends), np.uint64), np.empty(len(ends), np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, len(text), _INDEX_BYTES)), len(ends)))
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        start = ends[a] - sizes[a]
+        bounds = np.append(start, ends[a:b]) - start
+        part = text[start : ends[b - 1]]
+        hashes[a:b] = PrefixHashes(part).of(bounds[:-1], bounds[1:])
+        grams[a:b] = segments(part, bounds)[0]
     order = np.lexsort((hashes, grams))
     new = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
     kind = np.empty(len(order), np.int64)
