@@ -286,12 +286,20 @@ def _repeats(packed: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
     kind[order] = np.cumsum(new) - 1
     one = order[new]  # each different segment, by its gram
     owner = np.repeat(kind, counts)
-    least = np.full(len(one), np.iinfo(np.int64).max)
-    np.minimum.at(least, owner, docs)
     by_kind = np.argsort(owner)
     docs, places, counts = docs[by_kind], places[by_kind], np.bincount(owner, minlength=len(one))
     del owner, by_kind
-    files = np.append(np.flatnonzero(np.r_[True, grams[one][1:] != grams[one][:-1]]), len(one))
+    starts = np.cumsum(counts) - counts
+    least, most = np.minimum.reduceat(docs, starts), np.maximum.reduceat(docs, starts)
+    # The bitmap also lets through some files of a single document, which repeat nothing.
+    file = np.cumsum(np.r_[True, grams[one][1:] != grams[one][:-1]]) - 1
+    opening = np.flatnonzero(np.r_[True, file[1:] != file[:-1]])
+    shared = (np.minimum.reduceat(least, opening) < np.maximum.reduceat(most, opening))[file]
+    docs, places = (x[np.repeat(shared, counts)] for x in (docs, places))
+    one, least, counts, file = one[shared], least[shared], counts[shared], file[shared]
+    if not len(one):
+        return
+    files = np.append(np.flatnonzero(np.r_[True, file[1:] != file[:-1]]), len(one))
     bytes_to = np.append(0, np.cumsum(sizes[one]))
     rows_to = np.append(0, np.cumsum(counts))
     a = 0
