@@ -12,17 +12,12 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellframe.functions.numeric import finite_or_null, log1p_safe, safe_div
 from dwellframe.functions.text import strip_ws
 
-# Upper bound on the levels one categorical column may contribute; a column
-# with more is an identifier, not a category, and is refused.
-MAX_LEVELS = 5000
-
-
 # ---------------------------------------------------------------- derived
 
 
@@ -154,16 +149,35 @@ def fit_levels(
         .where(F.col("val").isNotNull())
         .distinct()
     )
-    counts = {r["col"]: r["n"] for r in distinct.groupBy("col").agg(F.count("*").alias("n")).collect()}
-    for c, n in counts.items():
-        if n > MAX_LEVELS:
-            raise ValueError(f"column {c!r} has {n} levels; at most {MAX_LEVELS} can be encoded")
     levels: dict[str, list[str]] = {c: [] for c in columns}
     for r in distinct.collect():
         levels[r["col"]].append(r["val"])
     return {c: sorted(v) for c, v in levels.items()}
 
 
+def encode_labels(df: DataFrame, columns: Sequence[str], trim: bool = True, null_text: str = "nan") -> DataFrame:
+    """Replace columns by the positions of their values among the sorted distinct ones.
+
+    For columns with any number of values: those are ranked as a table, range by
+    range, and the codes joined back.
+    """
+    for c in columns:
+        text = _label_text(c, trim, null_text)
+        # The ranges come from a sample, so they are written once and then stay.
+        values = df.select(text.alias("__value")).distinct().repartitionByRange("__value")
+        values = values.select("__value", F.spark_partition_id().alias("__range")).checkpoint()
+        before, offsets = 0, []
+        for r in values.groupBy("__range").count().orderBy("__range").collect():
+            offsets.append((r["__range"], before))
+            before += r["count"]
+        starts = F.broadcast(df.sparkSession.createDataFrame(offsets, "__range int, __before bigint"))
+        rank = F.row_number().over(Window.partitionBy("__range").orderBy("__value"))
+        codes = values.withColumn("__rank", rank).join(starts, "__range")
+        codes = codes.select("__value", (F.col("__before") + F.col("__rank") - 1).cast("int").alias("__code"))
+        df = df.withColumn("__value", text).join(codes, "__value", "left").withColumn(c, F.col("__code")).drop("__value", "__code")
+    return df
+
+
 @dataclass
 class LabelEncoder:
     """Code = position of the (trimmed, null-as-text) value among sorted levels."""

@@ -294,8 +294,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def vif(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Variance inflation factors: the diagonal of the inverse correlation
-    matrix (k × k, solved on the driver), with warning levels."""
+    """Variance inflation factors with warning levels.
+
+    Each feature's own regression on the others is solved from the k × k
+    correlation matrix, so collinear features leave the rest finite.
+    """
     spark = df.sparkSession
     corr = {(r["a"], r["b"]): r["r"] for r in correlation_matrix(df, columns).collect()}
     k = len(columns)
@@ -304,14 +307,12 @@ def vif(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     if np.isnan(m).any():
         values = [None] * k
     else:
-        try:
-            inv = np.linalg.inv(m)
-            values = [float(inv[i, i]) for i in range(k)]
-            cond = np.linalg.cond(m)
-            if not np.isfinite(cond) or cond > 1e15:
-                values = [float("inf")] * k
-        except np.linalg.LinAlgError:
-            values = [float("inf")] * k
+        values = []
+        for i in range(k):
+            others = np.arange(k) != i
+            r = m[i, others]
+            unexplained = 1 - float(r @ np.linalg.pinv(m[np.ix_(others, others)], rcond=1e-12, hermitian=True) @ r)
+            values.append(1 / unexplained if unexplained > 1e-12 else float("inf"))
     rows = [(c, v) for c, v in zip(columns, values)]
     out = spark.createDataFrame(rows, "feature string, vif double")
     level = F.when(F.col("vif") > 10, "severe").when(F.col("vif") > 5, "warn").otherwise("ok")

@@ -83,7 +83,12 @@ def trim_strings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_segment_job(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_from(spark, folder).where(F.col("gia") >= L.PRICE_FLOOR_BILLION)
+    return price_segments(clean_from(spark, folder))
+
+
+def price_segments(clean: DataFrame) -> DataFrame:
+    """Number and share of luxury and mass-market listings above the price floor."""
+    clean = clean.where(F.col("gia") >= L.PRICE_FLOOR_BILLION)
     seg = F.when(F.col("gia") >= L.LUXURY_BILLION, F.lit("Luxury_Segment")).otherwise(F.lit("Mass_Market"))
     per = clean.groupBy(seg.alias("Phan_Khuc")).agg(F.count("*").alias("n"))
     total = F.sum("n").over(_whole())
@@ -157,7 +162,10 @@ def feature_matrix(clean: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def feature_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
-    out, _ = feature_matrix(clean_from(spark, folder))
+    """The feature table; the ordered feature names are written beside the models."""
+    out, names = feature_matrix(clean_from(spark, folder))
+    order = spark.createDataFrame(list(enumerate(names)), "position int, name string")
+    order.write.parquet(work_path(spark, "models", "feature_names"))
     return out
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dwellframe.operators import stats as S
 from dwellframe.operators.quantiles import exact_quantiles
 from dwellframe.plans import listings as L
-from dwellframe.plans.cleaning import clean_from
+from dwellframe.plans.cleaning import clean_from, price_segments
 
 FREQUENCY_COLUMNS = [
     "tinh_trang_bds",
@@ -185,6 +185,7 @@ def eda_report(clean: DataFrame) -> dict[str, DataFrame]:
     return {
         "numeric_profile": S.numeric_profile(clean, PROFILE_COLUMNS),
         "log_shape_comparison": log_shape_comparison(clean),
+        "price_segment": price_segments(clean),
         "frequency_table": S.frequency_table(clean, FREQUENCY_COLUMNS),
         "vif": S.vif(clean, CORRELATION_COLUMNS),
         "correlation_matrix": S.correlation_matrix(clean, CORRELATION_COLUMNS),

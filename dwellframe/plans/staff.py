@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwellframe.functions.text import iso_date, strip_ws
-from dwellframe.operators.features import LabelEncoder, OneHotEncoder, fit_minmax, fit_standard
+from dwellframe.operators.features import OneHotEncoder, encode_labels, fit_minmax, fit_standard
 from dwellframe.operators.impute import impute_mean, impute_median, impute_mode
 from dwellframe.operators.outliers import outliers_iqr, outliers_zscore
 from dwellframe.sources.tables import read_staff
@@ -80,7 +80,7 @@ def auto_preprocess(df: DataFrame, id_cols: tuple[str, ...] = ()) -> DataFrame:
     df = impute_mode(df, text)
     df = outliers_iqr(df, numeric, 1.5)
     df = fit_standard(df, numeric).transform(df)
-    return LabelEncoder.fit(df, text, trim=True, null_text="nan").transform(df)
+    return encode_labels(df, text)
 
 
 def auto_preprocess_job(spark: SparkSession, folder: str) -> DataFrame:

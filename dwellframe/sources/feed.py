@@ -16,22 +16,28 @@ from dwellframe.sources.tables import LISTING_TEXT_COLUMNS
 RECORD_COLUMNS = ["feed_id", "received_at", "rec_no", "id", *LISTING_TEXT_COLUMNS]
 
 
-def _integer_id(text) -> F.Column:
-    return F.when(text.rlike(r"^-?[0-9]{1,18}$"), text.try_cast("long"))
+def _value(entries, name: str) -> F.Column:
+    """The value of a key; of a repeated key the last one counts."""
+    return F.try_element_at(F.filter(entries, lambda e: e["key"] == name), F.lit(-1))["value"]
 
 
-def _record(fields) -> list[F.Column]:
-    """The id and the sixteen text columns out of a map of raw JSON texts."""
-    return [_integer_id(F.try_element_at(fields, F.lit("id"))).alias("id")] + [
-        F.try_element_at(fields, F.lit(c)).alias(c) for c in LISTING_TEXT_COLUMNS
-    ]
+def _record(entries) -> list[F.Column]:
+    """The id and the sixteen text columns out of the keys and raw JSON texts of a record."""
+    text = _value(entries, "id")
+    number = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long")).alias("id")
+    return [number] + [_value(entries, c).alias(c) for c in LISTING_TEXT_COLUMNS]
+
+
+def _entries(text) -> F.Column:
+    return F.map_entries(F.from_json(text, "map<string,string>"))
 
 
 def classify(feed: DataFrame) -> DataFrame:
     """Add ``kind`` ('record', 'array', 'columns', 'scalar', 'invalid')."""
     obj = F.from_json("body", "map<string,string>")
     arr = F.from_json("body", "array<string>")
-    valid = F.try_parse_json("body").isNotNull()
+    # As the only element of an array, a body may hold one value and nothing after it.
+    valid = F.coalesce(F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")) == 1, F.lit(False))
     all_objects = F.forall(F.map_values(obj), lambda v: v.startswith("{"))
     kind = (
         F.when(~valid, F.lit("invalid"))
@@ -53,32 +59,36 @@ def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     typed = classify(feed.select("feed_id", "received_at", "body"))
 
     single = typed.where(F.col("kind") == "record").select(
-        "feed_id", "received_at", F.lit(0).alias("rec_no"), *_record(F.from_json("body", "map<string,string>"))
+        "feed_id", "received_at", F.lit(0).alias("rec_no"), *_record(_entries("body"))
     )
 
     arrays = typed.where(F.col("kind") == "array").select(
         "feed_id", "received_at", F.posexplode(F.from_json("body", "array<string>")).alias("rec_no", "elem")
     )
     arrays = arrays.select(
-        "feed_id", "received_at", F.col("rec_no").cast("int"), *_record(F.from_json("elem", "map<string,string>"))
+        "feed_id", "received_at", F.col("rec_no").cast("int"), *_record(_entries("elem"))
     )
 
     cols = typed.where(F.col("kind") == "columns").select(
-        "feed_id", "received_at", "body",
-        F.explode(F.from_json("body", "map<string,map<string,string>>")).alias("column", "cells"),
+        "feed_id",
+        "received_at",
+        F.posexplode(F.map_entries(F.from_json("body", "map<string,map<string,string>>"))).alias("column_no", "column"),
     )
     cells = cols.select(
-        "feed_id", "received_at", "body", "column", F.explode("cells").alias("key", "value")
-    ).withColumn("first_seen", F.instr(F.col("body"), F.concat(F.lit('"'), F.col("key"), F.lit('"'))))
-    per_record = cells.groupBy("feed_id", "received_at", "key").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("fields"),
+        "feed_id",
+        "received_at",
+        "column_no",
+        F.col("column.key").alias("name"),
+        F.posexplode(F.map_entries("column.value")).alias("cell_no", "cell"),
     )
-    # Records of one document only: a window bounded by the document's size.
-    order = F.row_number().over(Window.partitionBy("feed_id").orderBy("first_seen", "key"))
-    columnwise = per_record.select(
-        "feed_id", "received_at", (order - 1).cast("int").alias("rec_no"), *_record(F.col("fields"))
+    place = F.struct("column_no", "cell_no")
+    named = F.struct("column_no", "cell_no", F.col("name").alias("key"), F.col("cell.value").alias("value"))
+    per_record = cells.groupBy("feed_id", "received_at", F.col("cell.key").alias("key")).agg(
+        F.min(place).alias("first_seen"), F.array_sort(F.collect_list(named)).alias("fields")
     )
+    # Records of one document only: a window bounded by the document's size.
+    order = F.row_number().over(Window.partitionBy("feed_id").orderBy("first_seen"))
+    columnwise = per_record.select("feed_id", "received_at", (order - 1).cast("int").alias("rec_no"), *_record(F.col("fields")))
 
     records = single.unionByName(arrays).unionByName(columnwise).select(*RECORD_COLUMNS)
     quarantine = typed.where(F.col("kind").isin("invalid", "scalar")).select(

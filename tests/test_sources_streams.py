@@ -23,6 +23,9 @@ def test_feed_kinds(spark):
         (4, t, "api", '{"id": 12, "gia": "4'),
         (5, t, "api", "<html>502</html>"),
         (6, t, "api", "42"),
+        (7, t, "api", '{"so_tang": {"0": "2", "1": "5", "2": "7"}, "gia": {"2": "1 tỷ", "3": "9 tỷ"}}'),
+        (8, t, "api", '{"id": 1} {"id": 2}'),
+        (9, t, "api", '{"id": 1, "id": 1234567890123456789, "gia": "5 tỷ"}'),
     ]
     feed = spark.createDataFrame(bodies, LISTING_FEED_SCHEMA)
     records, quarantine = parse_feed(feed)
@@ -33,9 +36,14 @@ def test_feed_kinds(spark):
         (2, 1, 9, None, None, "Q2"),
         (3, 0, 10, "1 tỷ", None, None),
         (3, 1, 11, "2 tỷ", None, None),
+        (7, 0, None, None, None, None),
+        (7, 1, None, None, None, None),
+        (7, 2, None, "1 tỷ", None, None),
+        (7, 3, None, "9 tỷ", None, None),
+        (9, 0, 1234567890123456789, "5 tỷ", None, None),
     ]
     q = sorted((r.feed_id, r.reason) for r in quarantine.collect())
-    assert q == [(4, "not valid JSON"), (5, "not valid JSON"), (6, "not a record or array")]
+    assert q == [(4, "not valid JSON"), (5, "not valid JSON"), (6, "not a record or array"), (8, "not valid JSON")]
 
 
 def test_daily_counts_stream_matches_batch(spark, small_dir):
