@@ -21,13 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellframe.llm.blocks import PrefixHashes, mix, text_blocks
+from dwellframe.llm.blocks import BLOCK_BYTES, Block, PrefixHashes, mix, text_blocks
+from dwellframe.llm.filters import passes, shared_keys
 
 #: Shorter lines are compared as they are: one edit would change their meaning.
 NEAR_CHARS = 20
 PARTS = 4
-_FILTER_BITS = 27
-_CHUNK = 32_768  # bits in one piece of the filter, as Spark's bitmap functions cut it
 
 
 class Lines:
@@ -96,29 +95,10 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
-def _shared_parts(docs: DataFrame, key: str) -> np.ndarray:
-    """A bitmap of the part keys that different lines have in common.
-
-    Its size is fixed. More lines set more bits, which makes more lines emit
-    their variants, but never hides one.
-    """
-
-    def emit(lines: Lines, ids: pa.Array) -> Iterator[pa.RecordBatch]:
-        line, keys, _, _ = lines.part_keys()
-        yield pa.record_batch([_signed(keys), _signed(lines.hashes[line])], ["part", "line"])
-
-    shared = (
-        _lines(docs, key, emit, "part long, line long")
-        .groupBy("part")
-        .agg(F.min("line").alias("a"), F.max("line").alias("b"))
-        .where("a != b")
-        .select(F.pmod("part", F.lit(1 << _FILTER_BITS)).alias("bit"))
-    )
-    chunks = shared.groupBy(F.floor(F.col("bit") / _CHUNK).alias("chunk")).agg(F.bitmap_construct_agg(F.col("bit") % _CHUNK).alias("bits")).collect()
-    out = np.zeros(1 << _FILTER_BITS >> 3, np.uint8)
-    for r in chunks:
-        out[r["chunk"] * _CHUNK // 8 :][: _CHUNK // 8] = np.frombuffer(r["bits"], np.uint8)
-    return out
+def _parts_of_lines(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    lines = Lines(block.data, block.bounds)
+    line, keys, _, _ = lines.part_keys()
+    return keys, lines.hashes[line]
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -137,12 +117,15 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     lines = _lines(docs, key, all_lines, f"{key} {kind}, line int, hash long")
     first = lines.groupBy("hash").agg(F.min(F.struct(key, "line")).alias("first"))
 
-    shared = docs.sparkSession.sparkContext.broadcast(_shared_parts(docs, key))
+    texts = docs.select(key, "text").where(f"{key} IS NOT NULL AND text IS NOT NULL")
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Lines are a few hundred characters long, and each has two keys for every part.
+    parts_of_many = shared_keys(texts, _parts_of_lines, total // 50, BLOCK_BYTES)
+    shared = docs.sparkSession.sparkContext.broadcast(parts_of_many)
 
     def near_lines(lines: Lines, ids: pa.Array) -> Iterator[pa.RecordBatch]:
         line, keys, begins, ends = lines.part_keys()
-        bit = (keys & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
-        hit = shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
+        hit = passes(shared.value, keys)
         whole = np.unique(line[hit])
         owner, variant, place = lines.variants(line[hit], begins[hit], ends[hit])
         owner, variant = np.concatenate([whole, owner]), np.concatenate([lines.hashes[whole], variant])

@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellframe.llm.blocks import PrefixHashes, mix, text_blocks
+from dwellframe.llm.blocks import Block, PrefixHashes, mix, text_blocks
+from dwellframe.llm.filters import passes, shared_keys
 
 MIN_BYTES = 50
 GRAM = 20
 _SPAN = MIN_BYTES - GRAM + 1  # grams in a string
-_FILTER_BITS = 27
 _BLOCK = 4 << 20
 _STEP = 1 << 15
 _LOW = np.uint64(0xFFFF)
@@ -160,51 +160,9 @@ def _gather(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)]
 
 
-def _shared_grams(texts: DataFrame, total: int) -> np.ndarray:
-    """A bitmap of fixed size with the grams that more than one document is filed under."""
-    # A 16th of all strings begins a new segment; five bytes of each hash travel.
-    buckets = 1 << max(6, int(np.ceil(np.log2(max(total / 16 * 5 / _TASK_BYTES, 1)))))
-    shift = np.uint64(64 - int(np.log2(buckets)))
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column(1), _BLOCK):
-                grams, first, _ = segments(block.data, block.bounds)
-                owner = np.searchsorted(block.bounds, first, "right").astype(np.uint64)
-                order = np.lexsort((owner, grams))
-                grams, owner = grams[order], owner[order]
-                new = np.r_[True, grams[1:] != grams[:-1]] if len(grams) else np.zeros(0, bool)
-                # A gram of two documents is sent twice, so one count finds all that are shared.
-                second = np.zeros(len(grams), bool)
-                second[1:] = ~new[1:] & (owner[1:] != owner[:-1])
-                grams = grams[new | second]
-                cuts = np.searchsorted(grams >> shift, np.arange(buckets + 1, dtype=np.uint64))
-                low = (grams << (np.uint64(64) - shift)).byteswap().view(np.uint8).reshape(-1, 8)[:, :5]
-                full = np.flatnonzero(cuts[1:] > cuts[:-1])
-                rows = [low[cuts[k] : cuts[k + 1]].tobytes() for k in full]
-                yield pa.record_batch([pa.array(full.astype(np.int32)), pa.array(rows, pa.binary())], ["bucket", "grams"])
-
-    bits = _FILTER_BITS - int(np.log2(buckets))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, list[bytes]] = {}
-        for batch in batches:
-            for bucket, grams in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found.setdefault(bucket, []).append(grams)
-        for bucket, parts in found.items():
-            raw = np.zeros((sum(map(len, parts)) // 5, 8), np.uint8)
-            raw[:, :5] = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, 5)
-            grams = np.sort(raw.reshape(-1).view(">u8").astype(np.uint64))
-            shared = grams[1:][grams[1:] == grams[:-1]]
-            flags = np.zeros(1 << max(bits, 3), bool)
-            flags[(shared >> np.uint64(64 - max(bits, 3))).astype(np.int64)] = True
-            yield pa.record_batch([pa.array([bucket], pa.int32()), pa.array([np.packbits(flags, bitorder="little").tobytes()])], ["bucket", "bits"])
-
-    rows = texts.mapInArrow(emit, "bucket int, grams binary").repartition(buckets, "bucket").mapInArrow(compare, "bucket int, bits binary").collect()
-    out = np.zeros(buckets << max(bits, 3) >> 3, np.uint8)
-    for r in rows:
-        out[r["bucket"] * len(r["bits"]) :][: len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)
-    return out
+def _grams_of_documents(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    grams, first, _ = segments(block.data, block.bounds)
+    return grams, np.searchsorted(block.bounds, first, "right")
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -216,19 +174,18 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias(key), "text").where(f"{key} IS NOT NULL AND octet_length(text) >= {MIN_BYTES}")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shared = spark.sparkContext.broadcast(_shared_grams(texts, total))
+    # About every 16th string begins a new segment.
+    grams_of_many = shared_keys(texts, _grams_of_documents, total // 16, _BLOCK, tagged=False)
+    shared = spark.sparkContext.broadcast(grams_of_many)
     buckets = max(16, -(-total // _TASK_BYTES * 8))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per block and bucket, each different segment once, and where it stands."""
-        flags = shared.value
-        shift = np.uint64(64 - int(np.log2(len(flags) * 8)))
         for batch in batches:
             ids = np.asarray(batch.column(0))
             for block in text_blocks(batch.column(1), _BLOCK):
                 grams, first, last = segments(block.data, block.bounds)
-                bit = (grams >> shift).astype(np.int64)
-                hit = np.flatnonzero(flags[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+                hit = np.flatnonzero(passes(shared.value, grams))
                 first, last = first[hit], last[hit]
                 bucket = (mix(grams[hit]) % np.uint64(buckets)).astype(np.int64)
                 hashes = PrefixHashes(block.data).of(first, last + MIN_BYTES)
