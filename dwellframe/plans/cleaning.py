@@ -2,8 +2,7 @@
 
 Each job rebuilds the clean table from raw listings with
 :func:`dwellframe.plans.listings.clean_listings` (a narrow plan plus two small
-fitted aggregates), so it can run on its own; ``clean_listings_job`` also
-writes the table for downstream consumers.
+fitted aggregates), so it can run on its own, and names the columns it uses.
 """
 
 from __future__ import annotations
@@ -18,20 +17,17 @@ from dwellframe.operators.quantiles import exact_quantiles
 from dwellframe.plans import listings as L
 from dwellframe.session import work_path
 from dwellframe.sources.csv import read_csv, write_csv
-from dwellframe.sources.tables import read_listings
+from dwellframe.sources.tables import read_listings, stored
 
 
-def clean_from(spark: SparkSession, folder: str) -> DataFrame:
-    # clean_listings itself stops on an empty table, after its single scan.
-    return L.clean_listings(read_listings(spark, folder))
+def clean_from(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The clean table of a folder, or some of its columns; texts behind others are neither read nor parsed."""
+    return L.clean_listings(read_listings(spark, folder), columns or L.CLEAN_COLUMNS)
 
 
 def clean_listings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the clean table, write it as Parquet and return what was written."""
-    clean = clean_from(spark, folder)
-    path = work_path(spark, "clean_listings")
-    clean.write.parquet(path)
-    return spark.read.schema(clean.schema).parquet(path)
+    return stored(clean_from(spark, folder), "clean_listings")
 
 
 def median_unit_price_by_district(clean: DataFrame) -> DataFrame:
@@ -45,11 +41,11 @@ def median_unit_price_by_district(clean: DataFrame) -> DataFrame:
 
 
 def district_unit_price_median_job(spark: SparkSession, folder: str) -> DataFrame:
-    return median_unit_price_by_district(clean_from(spark, folder))
+    return median_unit_price_by_district(clean_from(spark, folder, "Quan", "Gia_m2"))
 
 
 def clip_rooms_job(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_from(spark, folder)
+    clean = clean_from(spark, folder, "listing_id", "phong_ngu", "phong_tam")
     return clean.select(
         "listing_id",
         clip_upper(F.col("phong_ngu"), 4.0).alias("PhongNgu_Clipped"),
@@ -58,13 +54,13 @@ def clip_rooms_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def room_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_from(spark, folder).drop("TongPhong", "DienTich_per_Phong", "TyLe_Ngu_Tam")
+    clean = clean_from(spark, folder, "listing_id", "phong_ngu", "phong_tam", "DienTich_m2")
     out = room_features(clean, "phong_ngu", "phong_tam", "DienTich_m2", per_bedroom=True)
     return out.select("listing_id", "TongPhong", "DienTich_per_Phong", "TyLe_Ngu_Tam", "DT_per_PN")
 
 
 def log_transform_job(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_from(spark, folder)
+    clean = clean_from(spark, folder, "listing_id", "gia", "Gia_m2")
     log_gia = log1p_safe(F.col("gia"))
     return clean.select(
         "listing_id",
@@ -83,7 +79,7 @@ def trim_strings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_segment_job(spark: SparkSession, folder: str) -> DataFrame:
-    return price_segments(clean_from(spark, folder))
+    return price_segments(clean_from(spark, folder, "gia"))
 
 
 def price_segments(clean: DataFrame) -> DataFrame:
@@ -103,13 +99,13 @@ def _whole():
 
 
 def encode_label_job(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_from(spark, folder)
+    clean = clean_from(spark, folder, "listing_id", *L.LABEL_CODED)
     enc = LabelEncoder.fit(clean, L.LABEL_CODED, trim=True, null_text="nan")
     return enc.transform(clean).select("listing_id", *L.LABEL_CODED)
 
 
 def encode_onehot_job(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_from(spark, folder).select("listing_id", *L.ONE_HOT)
+    clean = clean_from(spark, folder, "listing_id", *L.ONE_HOT)
     enc = OneHotEncoder.fit(clean, L.ONE_HOT, drop_first=True)
     return enc.transform(clean, as_map="dummies")
 
@@ -117,9 +113,7 @@ def encode_onehot_job(spark: SparkSession, folder: str) -> DataFrame:
 def model_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the model-ready table, write it as Parquet and return what was written."""
     table, _, _ = L.model_table(clean_from(spark, folder))
-    path = work_path(spark, "model_table")
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return stored(table, "model_table")
 
 
 # Columns of the named feature set: numeric (standardised) and one-hot ones.

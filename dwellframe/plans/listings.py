@@ -5,7 +5,8 @@ its business constants and the order of the cleaning steps. Every step is a
 generic operator from :mod:`dwellframe.operators` or
 :mod:`dwellframe.functions`.
 
-Plan shape: extraction is one narrow projection; the fitted steps (modes over
+Plan shape: extraction is one narrow projection, written with the columns that
+are asked for; the fitted steps (modes over
 all rows, the unit-price IQR fences over the area-filtered rows, encoder
 levels) each run one small aggregate that reads only the columns it needs, and
 bring back a few values; the rest is a single fused stage.
@@ -13,6 +14,8 @@ bring back a few values; the rest is a single fused stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,7 @@ from dwellframe.operators.features import LabelEncoder, OneHotEncoder, room_feat
 from dwellframe.operators.columns import range_filter, trim_strings
 from dwellframe.operators.impute import impute_constant, impute_mode
 from dwellframe.operators.outliers import outliers_iqr
+from dwellframe.sources.tables import stored
 
 # Property-type keyword rules, first match wins, and the fallback label.
 TYPE_RULES = [
@@ -200,8 +204,17 @@ def extract_listing(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_listings(raw: DataFrame) -> DataFrame:
-    """Raw crawled listings → the clean listing table.
+# Parsed columns behind each derived column of the clean table.
+ROOM_FEATURES = ["TongPhong", "DienTich_per_Phong", "TyLe_Ngu_Tam"]
+DERIVED_FROM = {
+    "Gia_m2": ["gia", "DienTich_m2"],
+    "Log_Gia": ["gia"],
+    **{c: ["phong_ngu", "phong_tam", "DienTich_m2"] for c in ROOM_FEATURES},
+}
+
+
+def clean_listings(raw: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Raw crawled listings → the clean listing table, or some of its columns.
 
     Steps: extract; fill handover, type and rooms with their modes over all
     rows and the other categories with constants; shorten furnishing labels
@@ -209,28 +222,26 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     outside the 1.5-IQR fences of those rows; drop rows without a price; add
     room features and the log price.
     """
-    # The parsed capture table is written once (reliable checkpoint in the
-    # shared folder): the fitted passes below then read a few typed columns
-    # instead of re-running the text parsers, and lost executors recompute
-    # from the checkpoint rather than from the raw pages.
-    df = extract_listing(raw).checkpoint(eager=True)
+    needed = {"gia", "DienTich_m2"}
+    for c in columns:
+        needed.update(DERIVED_FROM.get(c, [c]))
+    # The parsed columns are written once: the fits below, and the caller, then
+    # read typed columns instead of running the text parsers again.
+    df = stored(extract_listing(raw).select(*sorted(needed)), "parsed_listings")
     if df.isEmpty():
         raise ValueError("the raw listings table has no rows")
-    df = impute_mode(df, MODE_FILLED)
-    df = impute_constant(df, FILL_CONSTANTS)
-    df = df.withColumns(
-        {
-            "tinh_trang_noi_that": furnishing_label(F.col("tinh_trang_noi_that")),
-            "loai": standard_type(F.col("loai")),
-            "Gia_m2": safe_div("gia", "DienTich_m2"),
-        }
-    )
+    df = impute_mode(df, [c for c in MODE_FILLED if c in needed])
+    df = impute_constant(df, {c: v for c, v in FILL_CONSTANTS.items() if c in needed})
+    labels = {"tinh_trang_noi_that": furnishing_label, "loai": standard_type}
+    df = df.withColumns({c: label(F.col(c)) for c, label in labels.items() if c in needed})
+    df = df.withColumn("Gia_m2", safe_div("gia", "DienTich_m2"))
     df = range_filter(df, "DienTich_m2", *AREA_RANGE)
     df = outliers_iqr(df, ["Gia_m2"], UNIT_PRICE_IQR)
     df = df.where(F.col("gia").isNotNull())
-    df = room_features(df, "phong_ngu", "phong_tam", "DienTich_m2", per_bedroom=False)
+    if not set(columns).isdisjoint(ROOM_FEATURES):
+        df = room_features(df, "phong_ngu", "phong_tam", "DienTich_m2", per_bedroom=False)
     df = df.withColumn("Log_Gia", log1p_safe(F.col("gia")))
-    return df.select(*CLEAN_COLUMNS)
+    return df.select(*columns)
 
 
 def model_table(clean: DataFrame) -> tuple[DataFrame, LabelEncoder, OneHotEncoder]:

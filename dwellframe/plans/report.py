@@ -1,12 +1,11 @@
 """The statistics report over the clean listings, one job per table.
 
-``eda_report`` runs them all over one persisted copy of the clean table;
+``eda_report`` runs them all over one stored copy of the clean table;
 each ``*_job`` builds its own table from raw listings.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from dwellframe.operators import stats as S
 from dwellframe.operators.quantiles import exact_quantiles
 from dwellframe.plans import listings as L
 from dwellframe.plans.cleaning import clean_from, price_segments
+from dwellframe.sources.tables import read_listings, stored
 
 FREQUENCY_COLUMNS = [
     "tinh_trang_bds",
@@ -49,8 +49,6 @@ ANOVA_FACTORS = [
 
 
 def column_quality_job(spark: SparkSession, folder: str) -> DataFrame:
-    from dwellframe.sources.tables import read_listings
-
     return S.column_quality(read_listings(spark, folder))
 
 
@@ -59,23 +57,23 @@ def describe_table_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frequency_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    return S.frequency_table(clean_from(spark, folder), FREQUENCY_COLUMNS)
+    return S.frequency_table(clean_from(spark, folder, *FREQUENCY_COLUMNS), FREQUENCY_COLUMNS)
 
 
 def numeric_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return S.numeric_profile(clean_from(spark, folder), PROFILE_COLUMNS)
+    return S.numeric_profile(clean_from(spark, folder, *PROFILE_COLUMNS), PROFILE_COLUMNS)
 
 
 def histogram_job(spark: SparkSession, folder: str) -> DataFrame:
-    return S.histogram(clean_from(spark, folder), "gia", 30)
+    return S.histogram(clean_from(spark, folder, "gia"), "gia", 30)
 
 
 def density_curve_job(spark: SparkSession, folder: str) -> DataFrame:
-    return S.density_curve(clean_from(spark, folder), "Log_Gia", 200)
+    return S.density_curve(clean_from(spark, folder, "Log_Gia"), "Log_Gia", 200)
 
 
 def box_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return S.box_summary(clean_from(spark, folder), "Quan", "Log_Gia")
+    return S.box_summary(clean_from(spark, folder, "Quan", "Log_Gia"), "Quan", "Log_Gia")
 
 
 def log_shape_comparison(clean: DataFrame) -> DataFrame:
@@ -101,23 +99,23 @@ def log_shape_comparison(clean: DataFrame) -> DataFrame:
 
 
 def log_shape_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
-    return log_shape_comparison(clean_from(spark, folder))
+    return log_shape_comparison(clean_from(spark, folder, "gia", "Gia_m2"))
 
 
 def correlation_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
-    return S.correlation_matrix(clean_from(spark, folder), CORRELATION_COLUMNS)
+    return S.correlation_matrix(clean_from(spark, folder, *CORRELATION_COLUMNS), CORRELATION_COLUMNS)
 
 
 def vif_job(spark: SparkSession, folder: str) -> DataFrame:
-    return S.vif(clean_from(spark, folder), CORRELATION_COLUMNS)
+    return S.vif(clean_from(spark, folder, *CORRELATION_COLUMNS), CORRELATION_COLUMNS)
 
 
 def target_correlation_job(spark: SparkSession, folder: str) -> DataFrame:
-    return S.target_correlation(L.report_frame(clean_from(spark, folder)), TARGET_FEATURES, "Log_Gia")
+    return S.target_correlation(L.report_frame(clean_from(spark, folder, *PROFILE_COLUMNS, "Log_Gia")), TARGET_FEATURES, "Log_Gia")
 
 
 def trend_line_job(spark: SparkSession, folder: str) -> DataFrame:
-    return S.trend_line(L.report_frame(clean_from(spark, folder)), TARGET_FEATURES, "Log_Gia")
+    return S.trend_line(L.report_frame(clean_from(spark, folder, *PROFILE_COLUMNS, "Log_Gia")), TARGET_FEATURES, "Log_Gia")
 
 
 def anova_oneway_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +123,7 @@ def anova_oneway_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def welch_ttest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return S.welch_ttest(clean_from(spark, folder), "CanGoc", "Log_Gia", L.CORNER_YES, L.CORNER_UNSPECIFIED)
+    return S.welch_ttest(clean_from(spark, folder, "CanGoc", "Log_Gia"), "CanGoc", "Log_Gia", L.CORNER_YES, L.CORNER_UNSPECIFIED)
 
 
 def corner_premium(clean: DataFrame) -> DataFrame:
@@ -164,7 +162,7 @@ def corner_premium(clean: DataFrame) -> DataFrame:
 
 
 def corner_premium_job(spark: SparkSession, folder: str) -> DataFrame:
-    return corner_premium(clean_from(spark, folder))
+    return corner_premium(clean_from(spark, folder, "CanGoc", "gia", "Log_Gia"))
 
 
 def direction_premium(clean: DataFrame) -> DataFrame:
@@ -175,12 +173,11 @@ def direction_premium(clean: DataFrame) -> DataFrame:
 
 
 def direction_premium_job(spark: SparkSession, folder: str) -> DataFrame:
-    return direction_premium(clean_from(spark, folder))
+    return direction_premium(clean_from(spark, folder, "huong_ban_cong", "Log_Gia"))
 
 
 def eda_report(clean: DataFrame) -> dict[str, DataFrame]:
-    """Every report table over one persisted clean table, by name."""
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    """Every report table by name; ``clean`` should be a stored table, as each one reads it anew."""
     report = L.report_frame(clean)
     return {
         "numeric_profile": S.numeric_profile(clean, PROFILE_COLUMNS),
@@ -201,7 +198,7 @@ def eda_report(clean: DataFrame) -> dict[str, DataFrame]:
 
 def eda_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report as one long table: (table, row, json of the row)."""
-    tables = eda_report(clean_from(spark, folder))
+    tables = eda_report(stored(clean_from(spark, folder), "clean_listings"))
     out = None
     for name, t in tables.items():
         part = t.select(

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from dwellframe.session import work_path
+
 # The sixteen page-text columns of a crawled listing, in page order.
 LISTING_TEXT_COLUMNS = [
     "gia",
@@ -83,6 +85,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def stored(df: DataFrame, *name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and return what was written."""
+    path = work_path(df.sparkSession, *name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_listings(spark: SparkSession, folder: str, require_rows: bool = False) -> DataFrame:
     """Raw listings with every page column as text.
 
