@@ -27,6 +27,8 @@ from dwellframe.llm.filters import passes, shared_keys
 #: Shorter lines are compared as they are: one edit would change their meaning.
 NEAR_CHARS = 20
 PARTS = 4
+#: Where most lines have near copies, their variants take a hundred times the memory of the text.
+_VARIANT_BLOCK = BLOCK_BYTES // 8
 
 
 class Lines:
@@ -83,7 +85,7 @@ class Lines:
 def _lines(docs: DataFrame, key: str, emit, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), _VARIANT_BLOCK):
                 lines = Lines(block.data, block.bounds)
                 ids = batch.column(0).take(pa.array(lines.text + block.first))
                 yield from emit(lines, ids)
