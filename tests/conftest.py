@@ -15,7 +15,6 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
         path = tempfile.mkdtemp(prefix="dwellframe-tests-")
-        s.conf.set("spark.checkpoint.dir", path)
         s.sparkContext.setCheckpointDir(path)
     elif not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
