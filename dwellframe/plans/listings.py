@@ -244,6 +244,19 @@ def clean_listings(raw: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> Da
     return df.select(*columns)
 
 
+def _model_texts(clean: DataFrame) -> DataFrame:
+    df = clean.drop("Gia_m2").withColumn("gia", F.col("Log_Gia")).drop("Log_Gia")
+    df = trim_strings(df)
+    text_cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit("nan")) for c in text_cols})
+
+
+def encode_model_rows(clean: DataFrame, labels: LabelEncoder, onehot: OneHotEncoder) -> DataFrame:
+    """Clean rows in the columns of the model table, by encoders fitted before."""
+    out = onehot.transform(labels.transform(_model_texts(clean)), as_map="dummies")
+    return out.select("listing_id", "gia", *MODEL_NUMERIC, *LABEL_CODED, "dummies")
+
+
 def model_table(clean: DataFrame) -> tuple[DataFrame, LabelEncoder, OneHotEncoder]:
     """Clean table → model-ready table, plus the fitted encoders.
 
@@ -252,15 +265,10 @@ def model_table(clean: DataFrame) -> tuple[DataFrame, LabelEncoder, OneHotEncode
     'nan'; four columns get label codes and four become dummies (first level
     dropped) in one ``dummies`` map.
     """
-    df = clean.drop("Gia_m2").withColumn("gia", F.col("Log_Gia")).drop("Log_Gia")
-    df = trim_strings(df)
-    text_cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
-    df = df.withColumns({c: F.coalesce(F.col(c), F.lit("nan")) for c in text_cols})
+    df = _model_texts(clean)
     labels = LabelEncoder.fit(df, LABEL_CODED, trim=False, null_text=None)
     onehot = OneHotEncoder.fit(df, ONE_HOT, drop_first=True)
-    out = onehot.transform(labels.transform(df), as_map="dummies")
-    cols = ["listing_id", "gia", *MODEL_NUMERIC, *LABEL_CODED, "dummies"]
-    return out.select(*cols), labels, onehot
+    return encode_model_rows(clean, labels, onehot), labels, onehot
 
 
 def report_frame(clean: DataFrame) -> DataFrame:
