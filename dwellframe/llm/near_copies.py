@@ -6,7 +6,9 @@ text order, so texts agree on it if they have the same words in the same order.
 Documents that agree on a sketch are compared with the document of their bucket
 that agrees with most others: of an original and its altered copies that is the
 original, to which all copies are closest. A banded alignment of the shingles
-then decides.
+then decides. Copies may lack their original, so whatever stays outside of the
+largest class of its bucket is then compared with the bucket's other classes, a
+few documents at first and more as long as some are left.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 _AGREE = 2
+#: Documents of a bucket that are compared with all others at once, and how that number grows.
+_HUBS = 16
+_GROWTH = 8
 _FILTER_BITS = 27
 _CHUNK = 32_768
 
@@ -125,6 +130,44 @@ def _bitmap(ids: DataFrame) -> np.ndarray:
     return out
 
 
+def _aligned(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of ``texts`` that an alignment finds to be near copies."""
+    wanted = texts.sparkSession.sparkContext.broadcast(_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = np.asarray(batch.column(2))
+            hit = wanted.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
+            batch = batch.filter(pa.array(hit))
+            for block in text_blocks(batch.column(1)):
+                hashes, at, _ = labelled_shingles(block.data, block.bounds)
+                raw = (hashes >> np.uint64(32)).astype(np.uint32)
+                spelt = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((at * 4).astype(np.int32)), pa.py_buffer(raw)])
+                yield pa.record_batch([batch.column(0)[block.first : block.first + len(at) - 1], spelt], ["id", "shingles"])
+
+    marked = texts.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(1 << _FILTER_BITS)))
+    spelt = marked.mapInArrow(spell, "id long, shingles binary")
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [aligned_similarity(*(np.frombuffer(s.as_buffer(), np.uint32) for s in pair)) >= SIMILARITY for pair in zip(batch.column(2), batch.column(3), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return (
+        pairs.join(spelt.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+        .join(spelt.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+        .select("a", "b", "x", "y")
+        .mapInArrow(align, "a long, b long")
+    )
+
+
+def _agreeing(x: str, y: str) -> F.Column:
+    """Whether enough sketches are equal and the numbers of shingles allow for near copies."""
+    same = F.aggregate(F.zip_with(f"{x}.sketches", f"{y}.sketches", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, n: a + n)
+    sizes = F.col(f"{x}.size"), F.col(f"{y}.size")
+    return (F.least(*sizes) >= F.greatest(*sizes) * SIMILARITY) & (same >= _AGREE)
+
+
 def near_copy_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``key`` and ``class_id``, the least key of the documents that are near copies.
 
@@ -133,70 +176,61 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     are copies, whatever white space stands between them. Null texts and those
     without a word are copies of nothing. ``key`` is a unique integer.
     """
-    spark = docs.sparkSession
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), "text")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 hashes, at, whole = labelled_shingles(block.data, block.bounds)
-                full = np.diff(at) > 0
+                size = np.diff(at)
                 sketches = pa.array(order_sketches(hashes, at).view(np.int64).reshape(-1))
-                offsets = pa.array(np.concatenate([[0], np.cumsum(full) * SKETCHES]).astype(np.int32))
-                ids = batch.column(0)[block.first : block.first + len(full)]
-                yield pa.record_batch([ids, pa.array(whole.view(np.int64)), pa.ListArray.from_arrays(offsets, sketches)], ["id", "words", "sketches"])
+                offsets = pa.array(np.concatenate([[0], np.cumsum(size > 0) * SKETCHES]).astype(np.int32))
+                ids = batch.column(0)[block.first : block.first + len(size)]
+                yield pa.record_batch([ids, pa.array(whole.view(np.int64)), pa.array(size.astype(np.int64)), pa.ListArray.from_arrays(offsets, sketches)], ["id", "words", "size", "sketches"])
 
-    found = texts.mapInArrow(sketch, "id long, words long, sketches array<long>").checkpoint()
+    found = texts.mapInArrow(sketch, "id long, words long, size long, sketches array<long>").checkpoint()
     own = F.when(F.col("words") == 0, F.xxhash64("id")).otherwise(F.col("words"))
     found = found.withColumn("words", own)
-    firsts = found.groupBy("words").agg(F.min("id").alias("first"), F.any_value("sketches").alias("sketches"))
+    firsts = found.groupBy("words").agg(F.min("id").alias("first"), F.any_value("size").alias("size"), F.any_value("sketches").alias("sketches"))
 
-    filed = firsts.select("first", "sketches", F.explode("sketches").alias("sketch"))
+    filed = firsts.select(F.struct("first", "size", "sketches").alias("doc"), F.explode("sketches").alias("sketch"))
     buckets = filed.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
-    members = filed.join(buckets, "sketch").select("sketch", "first", "n", "sketches").checkpoint()
-    weight = members.groupBy("first").agg(F.sum("n").alias("weight"))
-    ranked = members.join(weight, "first")
-    middle = F.struct("weight", (-F.col("first")).alias("minus"), "sketches")
-    hubs = ranked.groupBy("sketch").agg(F.max(middle).alias("hub"), F.min(F.struct("first", "sketches")).alias("least"))
-    agree = F.aggregate(F.zip_with("sketches", "other", lambda x, y: (x == y).cast("int")), F.lit(0), lambda a, x: a + x)
+    members = filed.join(buckets, "sketch").select("sketch", "doc", "n").checkpoint()
+    weight = members.groupBy("doc.first").agg(F.sum("n").alias("weight"))
+    ranked = members.join(weight, F.col("doc.first") == F.col("first"))
+    middle = F.struct("weight", (-F.col("first")).alias("minus"), "doc")
+    hubs = ranked.groupBy("sketch").agg(F.max(middle).alias("hub"), F.min("doc").alias("least"))
+    pair = F.greatest("doc.first", "hub.first").alias("a"), F.least("doc.first", "hub.first").alias("b")
     pairs = (
         members.join(hubs, "sketch")
-        .select("first", "sketches", F.explode(F.array(F.struct((-F.col("hub.minus")).alias("id"), F.col("hub.sketches").alias("s")), F.struct(F.col("least.first").alias("id"), F.col("least.sketches").alias("s")))).alias("hub"))
-        .select("first", "sketches", F.col("hub.id").alias("hub"), F.col("hub.s").alias("other"))
-        .where("first != hub")
-        .where(agree >= _AGREE)
-        .select(F.greatest("first", "hub").alias("a"), F.least("first", "hub").alias("b"))
+        .select("doc", F.explode(F.array("hub.doc", "least")).alias("hub"))
+        .where("doc.first != hub.first")
+        .where(_agreeing("doc", "hub"))
+        .select(*pair)
         .distinct()
         .checkpoint()
     )
-    wanted = spark.sparkContext.broadcast(_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bit = np.asarray(batch.column(2))
-            hit = wanted.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
-            batch = batch.filter(pa.array(hit))
-            for block in text_blocks(batch.column(1)):
-                hashes, at, _ = labelled_shingles(block.data, block.bounds)
-                raw = (hashes >> np.uint64(32)).astype(np.uint32)
-                spelt = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((at * 4).astype(np.int32)), pa.py_buffer(raw)])
-                yield pa.record_batch([batch.column(0)[block.first : block.first + len(at) - 1], spelt], ["id", "shingles"])
+    roots = connected(_aligned(texts, pairs))
+
+    compared, at_once = pairs, _HUBS
+    while True:
+        classed = members.join(roots, F.col("doc.first") == F.col("a"), "left").select("sketch", "doc", F.coalesce("root", "doc.first").alias("class"))
+        sizes = classed.groupBy("sketch", "class").agg(F.count("*").alias("n"))
+        largest = sizes.groupBy("sketch").agg(F.max(F.struct("n", "class")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
+        split = classed.join(largest.select("sketch", F.col("most.class").alias("main"), (F.col("n") - F.col("most.n")).alias("outside")), "sketch").checkpoint()
+        # The same documents are chosen in all buckets, so fewer pairs are compared.
+        chosen = F.pmod(F.xxhash64("doc.first"), F.lit(1 << 30)) / (1 << 30) * F.col("outside") < at_once
+        hubs = split.where("class != main").where(chosen).select("sketch", F.col("doc").alias("hub"), F.col("class").alias("hub_class"))
+        pairs = split.join(hubs, "sketch").where("class != hub_class").where(_agreeing("doc", "hub")).select(*pair).distinct()
+        pairs = pairs.join(compared, ["a", "b"], "left_anti").checkpoint()
+        if not pairs.isEmpty():
+            roots = connected(_aligned(texts, pairs).unionAll(roots.select("a", F.col("root").alias("b"))))
+        # Where all outside of the largest class were chosen, no pair is left.
+        members = split.where(F.col("outside") > at_once).select("sketch", "doc")
+        if members.isEmpty():
+            break
+        compared, at_once = compared.unionAll(pairs), at_once * _GROWTH
 
-    marked = texts.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(1 << _FILTER_BITS)))
-    spelt = marked.mapInArrow(spell, "id long, shingles binary")
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [aligned_similarity(*(np.frombuffer(s.as_buffer(), np.uint32) for s in pair)) >= SIMILARITY for pair in zip(batch.column(2), batch.column(3), strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    links = (
-        pairs.join(spelt.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(spelt.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-        .select("a", "b", "x", "y")
-        .mapInArrow(align, "a long, b long")
-    )
-    roots = connected(links)
     classes = firsts.select("words", "first").join(roots, F.col("first") == F.col("a"), "left").select("words", F.coalesce("root", "first").alias("class_id"))
     return found.select("id", "words").join(classes, "words").select(F.col("id").alias(key), "class_id")
 

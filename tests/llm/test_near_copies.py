@@ -38,6 +38,41 @@ def test_classes_are_components_of_similar_texts(spark):
     assert {r[0] for r in drop_near_copies(docs).collect()} == set(got.values())
 
 
+def _linked(texts):
+    """The least index that links of 0.8 join to each text."""
+    shingles = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    root = list(range(len(texts)))
+    for i, x in enumerate(shingles):
+        for j, y in enumerate(shingles[:i]):
+            if root[i] != root[j] and len(x & y) >= 0.8 * len(x | y):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    return dict(enumerate(root))
+
+
+def test_copies_without_their_original_and_successive_versions(spark):
+    rnd = random.Random(3)
+    word = lambda: "".join(rnd.choice("abcdefgh") for _ in range(6))
+
+    def edited(words, n):
+        out = list(words)
+        for k in rnd.sample(range(len(out)), n):
+            out[k] = word()
+        return out
+
+    original = [word() for _ in range(300)]
+    copies = [edited(original, 4) for _ in range(300)]
+    versions = [[word() for _ in range(300)]]
+    while len(versions) < 300:
+        versions.append(edited(versions[-1], 2))
+    rnd.shuffle(versions)
+    for texts in (copies, versions):
+        want = _linked(texts)
+        assert set(want.values()) == {0}
+        docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+        assert dict(near_copy_classes(docs).collect()) == want
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i + 1, i) for i in range(40)] + [(101, 100)]
     got = dict(connected(spark.createDataFrame(links, "a long, b long")).collect())
