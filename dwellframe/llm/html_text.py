@@ -97,6 +97,10 @@ class ContentWeights:
     ``counts`` tells how often each was seen inside and outside of the content
     of labelled pages. Sections that no labelled page has keep their usual
     meaning: negative if named for something beside the content.
+
+    Labelled pages can't tell what loose text, outside of any named section, is
+    on a page that names no content: there it may be all the content. On such
+    pages it counts as content, and the sections that divide it cost nothing.
     """
 
     def __init__(self, counts: dict[tuple[str, bool], int]):
@@ -109,6 +113,7 @@ class ContentWeights:
             self.words[k] = -0.25
         for k in CONTENT:
             self.words[k] = max(self.words[k], 0.5)
+        self.unnamed = self.words | {"page": 2.0}
 
     def _odds(self, what: str, prior: float) -> float:
         inside, outside = (self.counts.get((what, x), 0) for x in (True, False))
@@ -151,10 +156,15 @@ def fit_content_weights(pages: DataFrame, sample: int = 2000) -> ContentWeights:
 def main_text(page: str | None, weights: ContentWeights) -> str:
     """The content of one page: white space made single, blocks joined by a space."""
     pieces = list(page_pieces(page or ""))
+    named = any(kind in CONTENT and not text.isspace() for text, tag, kind in pieces if not tag)
+    words = weights.words if named else weights.unnamed
     best = total = 0.0
     begin = end = start = 0
     for k, (text, tag, kind) in enumerate(pieces):
-        total += weights.tag(tag) if tag else weights.words[kind] * len(text.split())
+        if not tag:
+            total += words[kind] * len(text.split())
+        elif named or kind != "page" or tag.lstrip("/") not in SECTIONS:
+            total += weights.tag(tag)
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best:
@@ -162,7 +172,7 @@ def main_text(page: str | None, weights: ContentWeights) -> str:
     out = []
     for text, tag, kind in pieces[begin:end]:
         if not tag:
-            if weights.words[kind] > 0:
+            if words[kind] > 0:
                 out.append(text)
         elif tag.lstrip("/") not in INLINE:
             out.append(" ")

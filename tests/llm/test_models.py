@@ -61,6 +61,15 @@ def test_main_text_of_a_page(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+def test_main_text_of_pages_with_and_without_an_article(spark):
+    named = "<html><body><div><p>Skip to the content of this page</p></div>" + PAGE.split("<body>")[1]
+    plain = "<html><body><div class=menu><a href=x>Home</a></div><div><p>The river rose for three days.</p></div><div>Then it fell.</div><footer>2020</footer></body></html>"
+    pages = spark.createDataFrame([(k, "u", plain if k % 4 == 3 else named) for k in range(80)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extract_main_text(pages, fit_content_weights(pages)).collect()}
+    assert got[0] == "Tea & cake The first long paragraph has bold words in it. Short end."
+    assert got[3] == "The river rose for three days. Then it fell."
+
+
 ITEM = "A farmer named John sells 12 apples at the market for 3 dollars each while John keeps 12 pears at home"
 
 
