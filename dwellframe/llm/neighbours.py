@@ -6,8 +6,9 @@ of the estimated chance that a neighbour was perturbed into them, until a given
 share of that chance is covered. The candidates of all tables are reranked by
 their exact inner products.
 
-Vectors get one more coordinate that makes them equally long, which turns the
-largest inner product into the smallest distance.
+Vectors get one more coordinate that makes them equally long. Queries are scaled
+to the same length and have zero there, which turns the largest inner product
+into the smallest distance, however long the vectors are.
 """
 
 from __future__ import annotations
@@ -39,8 +40,7 @@ class ProbeIndex:
         self.longest, self.covered, self.tables = longest, covered, tables
         self.lines = rng.normal(size=(tables, sample.shape[1] + 1, PROJECTIONS))
         self.shifts = rng.uniform(size=(tables, PROJECTIONS))
-        lifted = self.lift(sample)
-        products = lifted @ lifted.T
+        products = self.aim(sample) @ self.lift(sample).T
         np.fill_diagonal(products, -1)
         near = np.sort(products, axis=1)[:, -min(k, len(sample) - 1) :] if len(sample) > 1 else np.ones((1, 1))
         #: Distance at which a neighbour is expected.
@@ -51,11 +51,15 @@ class ProbeIndex:
         x = x / self.longest
         return np.column_stack([x, np.sqrt(np.maximum(1 - (x * x).sum(axis=1), 0))])
 
-    def slots(self, x: np.ndarray, table: int) -> np.ndarray:
-        return self.lift(x) @ self.lines[table] + self.shifts[table]
+    def aim(self, x: np.ndarray) -> np.ndarray:
+        """Queries of length one, in the space of the lifted vectors."""
+        return np.column_stack([x / np.sqrt((x * x).sum(axis=1, keepdims=True)), np.zeros(len(x))])
+
+    def slots(self, lifted: np.ndarray, table: int) -> np.ndarray:
+        return lifted @ self.lines[table] + self.shifts[table]
 
     def buckets(self, x: np.ndarray, table: int) -> np.ndarray:
-        cells = np.clip(np.floor(self.slots(x, table)), -64, 63).astype(np.int64) + 64
+        cells = np.clip(np.floor(self.slots(self.lift(x), table)), -64, 63).astype(np.int64) + 64
         return cells @ (128 ** np.arange(PROJECTIONS))
 
     def arrange(self, counts: list[tuple[int, int, int]]) -> None:
@@ -77,7 +81,7 @@ class ProbeIndex:
         """Occupied buckets, and for each query whether it visits them."""
         buckets = np.fromiter(self.groups[table], np.int64, len(self.groups[table]))
         cells = buckets[:, None] // 128 ** np.arange(PROJECTIONS) % 128 - 64
-        low = cells[None] - self.slots(x, table)[:, None]
+        low = cells[None] - self.slots(self.aim(x), table)[:, None]
         scale = self.reach * math.sqrt(2)
         chance = ((_erf((low + 1) / scale) - _erf(low / scale)) / 2).prod(axis=2)
         order = np.argsort(-chance, axis=1, kind="stable")

@@ -32,6 +32,19 @@ def test_recall_copies_and_odd_vectors(spark):
     assert {7, 5001} < {p[0] for p in got[5000]}
 
 
+def test_recall_with_unequal_lengths(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 16))
+    x *= np.where(rng.random(3000) < 0.1, 3, 1)[:, None] / np.linalg.norm(x, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=10).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    want = _exact(rows, 10)
+    assert np.mean([len(got.get(q, set()) & {p[0] for p in want[q]}) / 10 for q in want]) >= 0.9
+
+
 def test_few_and_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     two = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], schema)
