@@ -3,7 +3,8 @@
 Numbers, units and names in a text become typed placeholders. A document that
 holds most of the five-word windows of a benchmark item has its template; it
 counts as a leak if the placeholders also stand for the same things throughout,
-so that an item with other numbers or names is found too.
+so that an item with other numbers or names is found too. A capital at the start
+of a sentence may begin a name or any other word, so both readings are looked up.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ class Template(NamedTuple):
     words: np.ndarray  # hashes, or the number of a placeholder
     values: np.ndarray  # hashes of what stood there
     bounds: np.ndarray
+    openers: np.ndarray  # whether a word may be a name but for its place at the start of a sentence
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -58,7 +60,7 @@ def templates(data: np.ndarray, bounds: np.ndarray) -> Template:
     w = words(data, bounds)
     places = np.flatnonzero(digit | letter)
     if not len(places):
-        return Template(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
+        return Template(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64), np.zeros(0, bool))
     low, high = np.searchsorted(places, w.begins), np.searchsorted(places, w.ends)
     full = high > low
     begins, ends = places[low[full]], places[high[full] - 1] + 1
@@ -80,7 +82,28 @@ def templates(data: np.ndarray, bounds: np.ndarray) -> Template:
     after_number[kept[:-1][kept[:-1] < len(begins)]] = False
     unit = after_number & (_UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, values), len(UNITS) - 1)] == values)
     out = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(first_capital & ~opening, _NAME, values)))
-    return Template(out, values, kept)
+    return Template(out, values, kept, first_capital & opening & ~number & ~unit)
+
+
+def template_windows(t: Template) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all windows under each reading of their sentence openers, the window of each, and the texts' bounds among windows.
+
+    The windows as they stand come first, then those with openers read as names.
+    """
+    plain, at = shingles(t.words, t.bounds, WINDOW)
+    first = np.arange(len(plain)) + np.repeat(t.bounds[:-1] - at[:-1], np.diff(at))
+    seen = np.concatenate([[0], np.cumsum(t.openers)])
+    some = np.flatnonzero(seen[first + WINDOW] > seen[first]) if len(plain) else np.zeros(0, np.int64)
+    inside = first[some][:, None] + np.arange(WINDOW)
+    openers = t.openers[inside] @ (1 << np.arange(WINDOW)) if len(some) else some
+    hashes, index = [plain], [np.arange(len(plain))]
+    for names in range(1, 1 << WINDOW):
+        own = np.flatnonzero(openers & names == names)
+        if len(own):
+            read = np.where(names >> np.arange(WINDOW) & 1 > 0, _NAME, t.words[inside[own]])
+            hashes.append(shingles(read.reshape(-1), np.arange(len(own) + 1) * WINDOW, WINDOW)[0])
+            index.append(some[own])
+    return np.concatenate(hashes), np.concatenate(index), at
 
 
 class Benchmark:
@@ -88,27 +111,27 @@ class Benchmark:
 
     def __init__(self, ids: pa.Array, texts: pa.Array):
         self.ids = ids
-        parts = []
+        self.templates: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        windows, owner, place, plain = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
         for block in text_blocks(texts):
             t = templates(block.data, block.bounds)
-            windows, at = shingles(t.words, t.bounds, WINDOW)
-            parts.append((block.first, t, windows, at))
-        self.templates = [(t.words[a:b], t.values[a:b]) for _, t, _, _ in parts for a, b in zip(t.bounds, t.bounds[1:], strict=False)]
-        owner = [first + np.repeat(np.arange(len(at) - 1), np.diff(at)) for first, _, _, at in parts]
-        place = [np.arange(len(w)) - np.repeat(at[:-1], np.diff(at)) for _, _, w, at in parts]
-        windows = np.concatenate([w for _, _, w, _ in parts] or [np.zeros(0, np.uint64)])
-        order = np.argsort(windows, kind="stable")
-        self.windows = windows[order]
-        self.owner = np.concatenate(owner or [np.zeros(0, np.int64)])[order]
-        self.place = np.concatenate(place or [np.zeros(0, np.int64)])[order]
-        self.sizes = np.bincount(self.owner, minlength=len(ids))
+            self.templates += [(t.words[a:b], t.values[a:b], t.openers[a:b]) for a, b in zip(t.bounds, t.bounds[1:], strict=False)]
+            hashes, index, at = template_windows(t)
+            item = np.searchsorted(at, index, "right") - 1
+            windows.append(hashes)
+            owner.append(block.first + item)
+            place.append(index - at[item])
+            plain.append(np.arange(len(hashes)) < at[-1])
+        order = np.argsort(np.concatenate(windows), kind="stable")
+        self.windows, self.owner, self.place, self.plain = (np.concatenate(x)[order] for x in (windows, owner, place, plain))
+        self.sizes = np.bincount(self.owner[self.plain], minlength=len(ids))
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.windows >> np.uint64(64 - _FILTER_BITS)] = True
 
     def leaks(self, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, float, bool]]:
         """(text, item, share of the item's windows, whether all values are the item's) for each leak."""
         t = templates(data, bounds)
-        windows, at = shingles(t.words, t.bounds, WINDOW)
+        windows, index, at = template_windows(t)
         maybe = np.flatnonzero(self.filter[windows >> np.uint64(64 - _FILTER_BITS)])
         low, high = (np.searchsorted(self.windows, windows[maybe], side) for side in ("left", "right"))
         n = high - low
@@ -116,28 +139,38 @@ class Benchmark:
             return []
         found = np.repeat(maybe, n)
         entry = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        plain = self.plain[entry] & (found < at[-1])
+        found = index[found]
         text = np.searchsorted(at, found, "right") - 1
         item, place = self.owner[entry], self.place[entry]
         begin = t.bounds[text] + found - at[text] - place  # where the item would begin
-        order = np.lexsort((place, begin, item, text))
-        text, item, place, begin = text[order], item[order], place[order], begin[order]
+        order = np.lexsort((~plain, place, begin, item, text))
+        # A window that matches under several readings counts once, as it stands if it can.
+        rows = np.stack([text, item, begin, place])[:, order]
+        once = np.r_[True, (np.diff(rows) != 0).any(axis=0)]
+        (text, item, begin, place), plain = rows[:, once], plain[order][once]
         new = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (np.diff(item) != 0)])
         out = []
         for a, b in zip(new, np.r_[new[1:], len(text)], strict=True):
-            share = len(np.unique(place[a:b])) / self.sizes[item[a]]
-            if share >= SIMILARITY:
-                same = self._consistent(t, int(item[a]), place[a:b], begin[a:b])
+            for taken in (np.arange(a, b), a + np.flatnonzero(plain[a:b])):
+                share = len(np.unique(place[taken])) / self.sizes[item[a]]
+                if share < SIMILARITY:
+                    break
+                same = self._consistent(t, int(item[a]), place[taken], begin[taken])
                 if same is not None:
                     out.append((int(text[a]), int(item[a]), float(share), same))
+                    break
         return out
 
     def _consistent(self, t: Template, item: int, place: np.ndarray, begin: np.ndarray) -> bool | None:
         """None unless each placeholder value of the item stands for one value in the text."""
-        kinds, values = self.templates[item]
+        kinds, values, openers = self.templates[item]
         starts, runs = np.unique(begin, return_counts=True)
         start = starts[runs.argmax()]  # of several copies, the fullest
         slots = np.unique(place[begin == start][:, None] + np.arange(WINDOW))
-        slots = slots[kinds[slots] <= _NAME]
+        renamed = openers[slots] & (values[slots] != t.values[start + slots])
+        slots = slots[(kinds[slots] <= _NAME) | renamed]
+        kinds = np.where(openers, _NAME, kinds)
         pairs = set(zip(kinds[slots].tolist(), values[slots].tolist(), t.values[start + slots].tolist(), strict=True))
         if len({p[:2] for p in pairs}) < len(pairs):
             return None

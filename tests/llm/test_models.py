@@ -81,3 +81,12 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert sorted(tuple(r) for r in find_leaks(docs, bench).collect()) == [(0, 7, 1.0, True), (1, 7, 1.0, False)]
     assert sorted(r["doc_id"] for r in drop_leaks(docs, bench).collect()) == [2, 3, 4, 5, 6]
     assert find_leaks(docs, bench.limit(0)).count() == 0 and drop_leaks(docs, bench.limit(0)).count() == 7
+
+
+def test_leaks_with_other_names_at_the_start_of_sentences(spark):
+    item = "John buys 12 apples at the market on the way home from work. John then gives 5 of them to a friend who lives next door. How many apples are left?"
+    texts = ["It was late. " + item.replace("John", "Mary") + " Good night.", item, item.replace("John", "Mary", 1), "Then " + item.replace("John", "Mary")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = sorted((r["doc_id"], r["share"], r["same_values"]) for r in find_leaks(docs, bench).collect())
+    assert got == [(0, 1.0, False), (1, 1.0, True), (2, 1.0, False), (3, 1.0, False)]
