@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellframe.llm import decontaminate, html_text, language, lines, near_copies, neighbours, personal_data, quality, repeats, tokenizer
+from dwellframe.llm import decontaminate, html_text, language, lines, near_copies, neighbours, personal_data, quality, repeats, tokenizer, windows
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,6 +73,11 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeated_passages(_table(spark, folder, "documents")).drop("kept")
 
 
+def remove_repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that stand earlier."""
+    return windows.remove_repeated_windows(_table(spark, folder, "documents")).drop("kept")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, also with other numbers or names."""
     return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
