@@ -30,7 +30,9 @@ WINDOW = 20
 GRAM = 5
 _GRAMS = WINDOW - GRAM + 1  # grams in a window
 _BLOCK = 4 << 20
-_TASK_BYTES = 16 << 20
+#: Text that one bucket takes, and how much of it is sorted at once; hashing needs forty times as much memory.
+_TASK_BYTES = 32 << 20
+_PIECE_BYTES = 2 << 20
 _WORD = re.compile(rb"[^ \t-\r]+")
 #: A gram is frequent if more strings than this have it, or a larger share of all than that.
 FREQUENT = 100_000
@@ -160,7 +162,7 @@ def _lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(values))
 
 
-_STRINGS = "bucket int, doc array<long>, word array<int>, size array<int>, text binary, bytes int"
+_STRINGS = "bucket int, gram array<long>, doc array<long>, word array<int>, size array<int>, text binary, bytes int"
 
 
 def repeated_windows(docs: DataFrame, key: str = "doc_id", frequent: int = FREQUENT) -> DataFrame:
@@ -204,10 +206,10 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", frequent: int = FREQU
                 rows = [to, [[int(hashes[late[0]] % np.uint64(buckets))], late, np.array([0, len(late)]), (runs.last - runs.first)[late] + WINDOW, [b""]]] if len(late) else [to]
                 for target, which, cuts, size, text in rows:
                     columns = [
-                        pa.array(target, pa.int32()), _lists(doc[which], cuts), _lists(word[which].astype(np.int32), cuts), _lists(size.astype(np.int32), cuts),
+                        pa.array(target, pa.int32()), _lists(runs.gram[which].view(np.int64), cuts), _lists(doc[which], cuts), _lists(word[which].astype(np.int32), cuts), _lists(size.astype(np.int32), cuts),
                         pa.array([codec.compress(t, asbytes=True) for t in text], pa.binary()), pa.array(list(map(len, text)), pa.int32()),
                     ]
-                    yield pa.record_batch(columns, ["bucket", "doc", "word", "size", "text", "bytes"])
+                    yield pa.record_batch(columns, ["bucket", "gram", "doc", "word", "size", "text", "bytes"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["bucket"]):
@@ -232,9 +234,26 @@ def _late_windows(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield doc, word, word + size
     if not length.any():
         return
-    doc, word, size = (flat(c, length > 0) for c in ("doc", "word", "size"))
-    raw = b"".join(pa.decompress(t.as_buffer(), n, "zstd", asbytes=True) for t, n in zip(rows.column("text"), length.tolist(), strict=True) if n)
-    w = split_words(np.frombuffer(raw, np.uint8), np.append(0, np.cumsum(size)))
+    gram, doc, word, size = (flat(c, length > 0) for c in ("gram", "doc", "word", "size"))
+    parts = [pa.decompress(t.as_buffer(), n, "zstd", asbytes=True) for t, n in zip(rows.column("text"), length.tolist(), strict=True) if n]
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    del parts
+    ends = np.cumsum(size)
+    order = np.argsort(gram, kind="stable")
+    # Strings of a gram stay together; a piece is longer only if one gram's strings are.
+    opening = np.append(np.flatnonzero(np.append(True, gram[order][1:] != gram[order][:-1])), len(order))
+    to = np.append(0, np.cumsum(size[order]))[opening]
+    a = 0
+    while a < len(opening) - 1:
+        b = max(a + 1, int(np.searchsorted(to, to[a] + _PIECE_BYTES, "right")) - 1)
+        own = order[opening[a] : opening[b]]
+        yield _compare(_pieces(data, (ends - size)[own], ends[own]), size[own], doc[own], word[own])
+        a = b
+
+
+def _compare(data: np.ndarray, size: np.ndarray, doc: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows that aren't the first of their kind in these strings."""
+    w = split_words(data, np.append(0, np.cumsum(size)))
     one, at = shingles(w.hashes, w.bounds, WINDOW)
     two, _ = shingles(mix(w.hashes), w.bounds, WINDOW)
     owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
@@ -246,7 +265,7 @@ def _late_windows(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
     place = np.flatnonzero(late)
     new = np.append(True, (np.diff(place) > 1) | (owner[place[1:]] != owner[place[:-1]]))[: len(place)]
     first, last = place[new], place[np.append(new[1:], True)[: len(place)]]
-    yield doc[owner[first]], begin[first], begin[last] + WINDOW
+    return doc[owner[first]], begin[first], begin[last] + WINDOW
 
 
 def remove_repeated_windows(docs: DataFrame, key: str = "doc_id", frequent: int = FREQUENT) -> DataFrame:
