@@ -203,7 +203,8 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", frequent: int = FREQU
                 cuts = np.append(np.flatnonzero(np.append(True, bucket[one][1:] != bucket[one][:-1])), len(one)) if len(one) else np.zeros(1, np.int64)
                 text = [_pieces(block.data, begins[one[a:b]], ends[one[a:b]]).tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
                 to = [bucket[one[cuts[:-1]]], one, cuts, (ends - begins)[one], text]
-                rows = [to, [[int(hashes[late[0]] % np.uint64(buckets))], late, np.array([0, len(late)]), (runs.last - runs.first)[late] + WINDOW, [b""]]] if len(late) else [to]
+                # What is surely repeated can go to any bucket; blocks spread theirs.
+                rows = [to, [mix(doc[late[:1]].astype(np.uint64)) % np.uint64(buckets), late, np.array([0, len(late)]), (runs.last - runs.first)[late] + WINDOW, [b""]]] if len(late) else [to]
                 for target, which, cuts, size, text in rows:
                     columns = [
                         pa.array(target, pa.int32()), _lists(runs.gram[which].view(np.int64), cuts), _lists(doc[which], cuts), _lists(word[which].astype(np.int32), cuts), _lists(size.astype(np.int32), cuts),
