@@ -1,52 +1,94 @@
 """Partner feed documents → listing records.
 
 A feed body is one JSON document: a record object, an array of records, or a
-column-wise object ``{column: {"0": value, ...}}``. Parsing is JVM-side
-(``from_json`` into maps of raw JSON text); documents that are not valid JSON
-go to a quarantine table with their id and a reason instead of failing the job.
+column-wise object ``{column: {"0": value, ...}}``. Bodies are read strictly and
+once; a value keeps the text it was written with, so ``46.50`` stays ``46.50``.
+Documents that are not valid JSON go to a quarantine table with their id and a
+reason instead of failing the job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from dwellframe.sources.tables import LISTING_TEXT_COLUMNS
 
 RECORD_COLUMNS = ["feed_id", "received_at", "rec_no", "id", *LISTING_TEXT_COLUMNS]
+_RECORDS = ArrayType(StructType([StructField("id", LongType()), *[StructField(c, StringType()) for c in LISTING_TEXT_COLUMNS]]))
+_ARROW_RECORDS = pa.list_(pa.struct([("id", pa.int64()), *[(c, pa.string()) for c in LISTING_TEXT_COLUMNS]]))
+
+
+class Number(NamedTuple):
+    """A JSON number as it was written."""
+
+    text: str
+    whole: bool
+
+
+def _refuse(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+_DECODER = json.JSONDecoder(parse_int=lambda t: Number(t, True), parse_float=lambda t: Number(t, False), parse_constant=_refuse)
+
+
+def _text(value: object) -> str | None:
+    """Strings as they are, other values as JSON text, null as none."""
+    if value is None:
+        return None
+    # Half of a surrogate pair has no UTF-8 form.
+    return (value if isinstance(value, str) else _json(value)).encode(errors="replace").decode()
 
 
-def _value(entries, name: str) -> F.Column:
-    """The value of a key; of a repeated key the last one counts."""
-    return F.try_element_at(F.filter(entries, lambda e: e["key"] == name), F.lit(-1))["value"]
+def _json(value: object) -> str:
+    if isinstance(value, Number):
+        return value.text
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json(k)}:{_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
 
 
-def _record(entries) -> list[F.Column]:
-    """The id and the sixteen text columns out of the keys and raw JSON texts of a record."""
-    text = _value(entries, "id")
-    number = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long")).alias("id")
-    return [number] + [_value(entries, c).alias(c) for c in LISTING_TEXT_COLUMNS]
+def _record(fields: object) -> dict:
+    """The id, if it is a whole JSON number of 64 bits, and the texts of a record; an element that isn't an object has none."""
+    fields = fields if isinstance(fields, dict) else {}
+    number = fields.get("id")
+    known = isinstance(number, Number) and number.whole and len(number.text) <= 20 and -(1 << 63) <= int(number.text) < 1 << 63
+    return {"id": int(number.text) if known else None} | {c: _text(fields.get(c)) for c in LISTING_TEXT_COLUMNS}
 
 
-def _entries(text) -> F.Column:
-    return F.map_entries(F.from_json(text, "map<string,string>"))
+def read_body(body: str | None) -> tuple[list[dict], str | None]:
+    """The records of a document, or why it has none. Of a repeated key the last value counts."""
+    try:
+        found = _DECODER.decode(body or "")
+    except (ValueError, RecursionError):
+        return [], "not valid JSON"
+    if isinstance(found, list):
+        return [_record(r) for r in found], None
+    if not isinstance(found, dict):
+        return [], "not a record or array"
+    if not found or not all(isinstance(v, dict) for v in found.values()):
+        return [_record(found)], None
+    rows: dict[str, dict] = {}
+    for column, cells in found.items():
+        for row, value in cells.items():
+            rows.setdefault(row, {})[column] = value
+    return [_record(r) for r in rows.values()], None
 
 
-def classify(feed: DataFrame) -> DataFrame:
-    """Add ``kind`` ('record', 'array', 'columns', 'scalar', 'invalid')."""
-    obj = F.from_json("body", "map<string,string>")
-    arr = F.from_json("body", "array<string>")
-    # As the only element of an array, a body may hold one value and nothing after it.
-    valid = F.coalesce(F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")) == 1, F.lit(False))
-    all_objects = F.forall(F.map_values(obj), lambda v: v.startswith("{"))
-    kind = (
-        F.when(~valid, F.lit("invalid"))
-        .when(arr.isNotNull(), F.lit("array"))
-        .when(obj.isNotNull() & (F.size(obj) > 0) & all_objects, F.lit("columns"))
-        .when(obj.isNotNull(), F.lit("record"))
-        .otherwise(F.lit("scalar"))
-    )
-    return feed.withColumn("kind", kind)
+def _read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        read = [read_body(b) for b in batch.column(2).to_pylist()]
+        columns = [batch.column(0), batch.column(1), pa.array([r for r, _ in read], _ARROW_RECORDS), pa.array([why for _, why in read], pa.string())]
+        yield pa.record_batch(columns, ["feed_id", "received_at", "records", "reason"])
 
 
 def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,46 +98,8 @@ def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     document from 0. Quarantine: ``feed_id, received_at, reason`` of bodies
     that are not valid JSON or hold a scalar.
     """
-    typed = classify(feed.select("feed_id", "received_at", "body"))
-
-    single = typed.where(F.col("kind") == "record").select(
-        "feed_id", "received_at", F.lit(0).alias("rec_no"), *_record(_entries("body"))
-    )
-
-    arrays = typed.where(F.col("kind") == "array").select(
-        "feed_id", "received_at", F.posexplode(F.from_json("body", "array<string>")).alias("rec_no", "elem")
-    )
-    arrays = arrays.select(
-        "feed_id", "received_at", F.col("rec_no").cast("int"), *_record(_entries("elem"))
-    )
-
-    cols = typed.where(F.col("kind") == "columns").select(
-        "feed_id",
-        "received_at",
-        F.posexplode(F.map_entries(F.from_json("body", "map<string,map<string,string>>"))).alias("column_no", "column"),
-    )
-    cells = cols.select(
-        "feed_id",
-        "received_at",
-        "column_no",
-        F.col("column.key").alias("name"),
-        F.posexplode(F.map_entries("column.value")).alias("cell_no", "cell"),
-    )
-    place = F.struct("column_no", "cell_no")
-    named = F.struct("column_no", "cell_no", F.col("name").alias("key"), F.col("cell.value").alias("value"))
-    per_record = cells.groupBy("feed_id", "received_at", F.col("cell.key").alias("key")).agg(
-        F.min(place).alias("first_seen"), F.array_sort(F.collect_list(named)).alias("fields")
-    )
-    # Records of one document only: a window bounded by the document's size.
-    order = F.row_number().over(Window.partitionBy("feed_id").orderBy("first_seen"))
-    columnwise = per_record.select("feed_id", "received_at", (order - 1).cast("int").alias("rec_no"), *_record(F.col("fields")))
-
-    records = single.unionByName(arrays).unionByName(columnwise).select(*RECORD_COLUMNS)
-    quarantine = typed.where(F.col("kind").isin("invalid", "scalar")).select(
-        "feed_id",
-        "received_at",
-        F.when(F.col("kind") == "invalid", F.lit("not valid JSON")).otherwise(F.lit("not a record or array")).alias(
-            "reason"
-        ),
-    )
-    return records, quarantine
+    bodies = feed.select("feed_id", "received_at", "body")
+    schema = StructType([*bodies.schema.fields[:2], StructField("records", _RECORDS), StructField("reason", StringType())])
+    read = bodies.mapInArrow(_read_bodies, schema)
+    records = read.where("reason IS NULL").select("feed_id", "received_at", F.posexplode("records").alias("rec_no", "record"))
+    return records.select("feed_id", "received_at", "rec_no", "record.*"), read.where("reason IS NOT NULL").drop("records")

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from dwellframe.sources.feed import parse_feed
+from dwellframe.sources.feed import parse_feed, read_body
 from dwellframe.sources.tables import LISTING_FEED_SCHEMA, LISTINGS_RAW_SCHEMA
 from dwellframe.streaming import listings as streams
 from dwellframe.functions.district import district_segments
@@ -46,6 +46,22 @@ def test_feed_kinds(spark):
     assert q == [(4, "not valid JSON"), (5, "not valid JSON"), (6, "not a record or array"), (8, "not valid JSON")]
 
 
+def test_feed_values_keep_their_text_and_kind():
+    # Made-up documents with values that are easily misread.
+    def gia(body):
+        return [r["gia"] for r in read_body(body)[0]]
+
+    assert gia('{"gia": "{2 tỷ}"}') == ["{2 tỷ}"]
+    assert gia('[{"gia": 46.50}, {"gia": 1e3}, {"gia": true}, {"gia": {"a": [1.0, null, "é"]}}, 7]') == ["46.50", "1e3", "true", '{"a":[1.0,null,"é"]}', None]
+    assert gia('{"gia": {"b": "1"}, "id": "x"}') == ['{"b":"1"}']
+    assert gia("{}") == [None] and gia("[]") == []
+    assert gia('{"gia": "\\ud800"}') == ["?"]
+    for body in ("{'id': 4}", '{"gia": NaN}', '{"id": 1,}', "", None, "[" * 100_000):
+        assert read_body(body) == ([], "not valid JSON")
+    ids = [r["id"] for r in read_body('[{"id": 12}, {"id": "12"}, {"id": 12.0}, {"id": 99999999999999999999}, {"id": -3}]')[0]]
+    assert ids == [12, None, None, None, -3]
+
+
 def test_daily_counts_stream_matches_batch(spark, small_dir):
     raw = spark.read.schema(LISTINGS_RAW_SCHEMA).parquet(os.path.join(small_dir, "listings_raw.parquet"))
     src = tempfile.mkdtemp(prefix="daily-src-")
