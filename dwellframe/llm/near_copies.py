@@ -6,15 +6,16 @@ text order, so texts agree on it if they have the same words in the same order.
 Documents that agree on a sketch are compared with the document of their bucket
 that agrees with most others: of an original and its altered copies that is the
 original, to which all copies are closest. A banded alignment of the shingles
-then decides. Copies may lack their original, so whatever stays outside of the
-largest class of its bucket is then compared with the bucket's other classes, a
-few documents at first and more as long as some are left.
+then decides. Copies may lack their original, so the documents of buckets that
+still hold several classes are compared by their rarest shingles: near copies
+share one of these, while copies of the same original that were altered too much
+differ in them, and so aren't compared.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,11 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 _AGREE = 2
-#: Documents of a bucket that are compared with all others at once, and how that number grows.
-_HUBS = 16
-_GROWTH = 8
+#: Least part of the shingles of two near copies that they have in common.
+_COMMON = SIMILARITY / (1 + SIMILARITY)
+#: Numbers of shingles fall into bands, each this much wider than the one before.
+_BAND = 1.05
+_COUNTER_BITS = 20
 _FILTER_BITS = 27
 _CHUNK = 32_768
 
@@ -130,23 +133,95 @@ def _bitmap(ids: DataFrame) -> np.ndarray:
     return out
 
 
-def _aligned(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of ``texts`` that an alignment finds to be near copies."""
-    wanted = texts.sparkSession.sparkContext.broadcast(_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+def _shingled(texts: DataFrame, ids: DataFrame, describe: Callable[[pa.Array, np.ndarray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``describe`` makes of ids, shingles and bounds of ``texts``; it may get some that aren't among ``ids``."""
+    wanted = texts.sparkSession.sparkContext.broadcast(_bitmap(ids))
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bit = np.asarray(batch.column(2))
             hit = wanted.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
             batch = batch.filter(pa.array(hit))
             for block in text_blocks(batch.column(1)):
                 hashes, at, _ = labelled_shingles(block.data, block.bounds)
-                raw = (hashes >> np.uint64(32)).astype(np.uint32)
-                spelt = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((at * 4).astype(np.int32)), pa.py_buffer(raw)])
-                yield pa.record_batch([batch.column(0)[block.first : block.first + len(at) - 1], spelt], ["id", "shingles"])
+                yield describe(batch.column(0)[block.first : block.first + len(at) - 1], hashes, at)
+
+    return texts.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(1 << _FILTER_BITS))).mapInArrow(run, schema)
+
+
+def _rarest(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id``, ``size`` and the ``rare`` shingles of texts, rarest first: one more than a near copy can lack.
+
+    Shingles are counted in a table of fixed size. Those that share a counter
+    seem more frequent, which costs time but changes no result, as all texts are
+    put in the same order.
+    """
+
+    def slots(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
+
+    def count(_: pa.Array, hashes: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+        slot, n = np.unique(slots(hashes), return_counts=True)
+        return pa.record_batch([pa.array(slot), pa.array(n)], ["slot", "n"])
+
+    counts = _shingled(texts, ids, count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    found = counts.where("n > 1").select(F.col("slot").cast("int").alias("slot"), F.floor(F.log2("n") * 4).cast("short").alias("level")).toArrow()
+    levels = np.zeros(1 << _COUNTER_BITS, np.uint8)
+    levels[np.asarray(found["slot"])] = np.asarray(found["level"])
+    frequency = texts.sparkSession.sparkContext.broadcast(levels)
+
+    def pick(ids: pa.Array, hashes: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+        size = np.diff(at)
+        owner = np.repeat(np.arange(len(size)), size)
+        order = np.lexsort((hashes, frequency.value[slots(hashes)], owner))
+        length = np.where(size > 0, size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1, 0)
+        rare = hashes[order][np.arange(len(hashes)) - at[:-1][owner] < length[owner]]
+        offsets = pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32))
+        return pa.record_batch([ids, pa.array(size.astype(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(rare.view(np.int64)))], ["id", "size", "rare"])
+
+    return _shingled(texts, ids, pick, "id long, size long, rare array<long>")
+
+
+def _rare_pairs(texts: DataFrame, classed: DataFrame) -> DataFrame:
+    """Pairs ``a`` > ``b`` of different classes that may be near copies, for ``classed`` with ``id`` and ``class``.
+
+    No near copy is left out. Where a shingle stands among the rarest of a text
+    bounds what it can share with another one, and so the size of that one.
+    Members of a shingle's largest class are only paired with those outside of it.
+    """
+    rare = _rarest(texts, classed.select("id")).join(classed, "id")
+    rows = rare.select("id", "class", "size", F.posexplode("rare").alias("place", "shingle")).checkpoint()
+    sizes = rows.groupBy("shingle", "class").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("shingle").agg(F.max(F.struct("n", "class")).alias("most"), F.count("*").alias("classes")).where("classes > 1")
+    rows = rows.join(mixed.select("shingle", F.col("most.class").alias("main")), "shingle")
+
+    def band(size: F.Column) -> F.Column:
+        return F.floor(F.log(size) / F.log(F.lit(_BAND)))
+
+    least = F.col("size") * SIMILARITY - 1e-6
+    most = (F.col("size") - F.col("place")) / _COMMON - F.col("size") + 1e-6
+    bands = F.explode(F.sequence(band(least), band(most))).alias("band")
+    x = rows.where("class != main").where(most >= least).select("shingle", F.struct("id", "class", "size", "place").alias("x"), bands)
+    y = rows.select("shingle", F.struct("id", "class", "size", "place").alias("y"), band(F.col("size")).alias("band"), "main")
+    shared = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    return (
+        x.join(y, ["shingle", "band"])
+        .where("x.class != y.class AND (y.class = main OR x.id > y.id)")
+        .where(shared >= (F.col("x.size") + F.col("y.size")) * _COMMON - 1e-6)
+        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
+        .distinct()
+    )
+
+
+def _aligned(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of ``texts`` that an alignment finds to be near copies."""
+
+    def spell(ids: pa.Array, hashes: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+        raw = (hashes >> np.uint64(32)).astype(np.uint32)
+        spelt = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((at * 4).astype(np.int32)), pa.py_buffer(raw)])
+        return pa.record_batch([ids, spelt], ["id", "shingles"])
 
-    marked = texts.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(1 << _FILTER_BITS)))
-    spelt = marked.mapInArrow(spell, "id long, shingles binary")
+    spelt = _shingled(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), spell, "id long, shingles binary")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,24 +287,11 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     )
     roots = connected(_aligned(texts, pairs))
 
-    compared, at_once = pairs, _HUBS
-    while True:
-        classed = members.join(roots, F.col("doc.first") == F.col("a"), "left").select("sketch", "doc", F.coalesce("root", "doc.first").alias("class"))
-        sizes = classed.groupBy("sketch", "class").agg(F.count("*").alias("n"))
-        largest = sizes.groupBy("sketch").agg(F.max(F.struct("n", "class")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
-        split = classed.join(largest.select("sketch", F.col("most.class").alias("main"), (F.col("n") - F.col("most.n")).alias("outside")), "sketch").checkpoint()
-        # The same documents are chosen in all buckets, so fewer pairs are compared.
-        chosen = F.pmod(F.xxhash64("doc.first"), F.lit(1 << 30)) / (1 << 30) * F.col("outside") < at_once
-        hubs = split.where("class != main").where(chosen).select("sketch", F.col("doc").alias("hub"), F.col("class").alias("hub_class"))
-        pairs = split.join(hubs, "sketch").where("class != hub_class").where(_agreeing("doc", "hub")).select(*pair).distinct()
-        pairs = pairs.join(compared, ["a", "b"], "left_anti").checkpoint()
-        if not pairs.isEmpty():
-            roots = connected(_aligned(texts, pairs).unionAll(roots.select("a", F.col("root").alias("b"))))
-        # Where all outside of the largest class were chosen, no pair is left.
-        members = split.where(F.col("outside") > at_once).select("sketch", "doc")
-        if members.isEmpty():
-            break
-        compared, at_once = compared.unionAll(pairs), at_once * _GROWTH
+    classed = members.join(roots, F.col("doc.first") == F.col("a"), "left").select("sketch", F.col("doc.first").alias("id"), F.coalesce("root", "doc.first").alias("class"))
+    several = classed.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("sketch")
+    unsure = classed.join(several, "sketch", "left_semi").select("id", "class").distinct().checkpoint()
+    links = _aligned(texts, _rare_pairs(texts, unsure).checkpoint())
+    roots = connected(links.unionAll(roots.select("a", F.col("root").alias("b"))))
 
     classes = firsts.select("words", "first").join(roots, F.col("first") == F.col("a"), "left").select("words", F.coalesce("root", "first").alias("class_id"))
     return found.select("id", "words").join(classes, "words").select(F.col("id").alias(key), "class_id")
