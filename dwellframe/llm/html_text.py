@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A tag that is never closed ends at the next one, so broken markup is read only once.
+_ATTRIBUTES = r"""(?:=\s*+"[^"]*"|=\s*+'[^']*'|[^<>])*+"""
 _PIECES = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:"[^"]*"|'[^']*'|[^'">])*)>"""
-    r"|<[!?][^>]*>",
+    rf"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|$)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9]*+)({_ATTRIBUTES})>"
+    r"|<[!?][^>]*+(?:>|$)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -36,27 +38,38 @@ AROUND = frozenset(("nav", "aside", "footer", "form", "dialog", "menu", "head"))
 #: Words in a section's class, id or role that tell what it is for.
 ROLES = {
     "ad": "ad ads advert adverts advertisement advertising banner promo promoted promotion sponsor sponsored".split(),
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs toolbar pagination pager tabs".split(),
+    "menu": "nav navbar navigation menu breadcrumb breadcrumbs toolbar pagination pager".split(),
     "comment": "comment comments respond reply replies discussion disqus".split(),
     "side": "sidebar side aside widget widgets related recommended share sharing social".split(),
     "notice": "notice cookie cookies consent gdpr popup modal alert newsletter subscribe subscription signup login".split(),
     "edge": "header masthead footer copyright contentinfo complementary search".split(),
 }
 _ROLE = {word: role for role, found in ROLES.items() for word in found}
+#: Words that may stand beside these in a name; with any other word, it names what the text is about.
+LAYOUT = frozenset("area bar block body bottom box button buttons container content form group inner item items left link links list main module panel post posts right row section slot top unit wrap wrapper".split())
+#: Sections of an article that aren't part of its text.
+WITHIN = "within"
 _LIMIT = 8.0
 
 
 def section_kind(name: str, attributes: str, inside: str) -> str:
     """What the words of a section are: its element, its role, or as around it."""
+    own = _own_kind(name, attributes, inside)
+    return WITHIN if inside == WITHIN or inside in CONTENT and own not in CONTENT else own
+
+
+def _own_kind(name: str, attributes: str, inside: str) -> str:
     if name in CONTENT:
         return name
     if name in AROUND:
         return name
     for m in _NAMES.finditer(attributes):
-        for word in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()):
-            if word in _ROLE:
+        for label in (m[1] or m[2] or m[3] or "").lower().split():
+            words = [w for w in re.split(r"[^a-z]+", label) if w]
+            role = next((_ROLE[w] for w in words if w in _ROLE), None)
+            if role and all(w in _ROLE or w in LAYOUT for w in words):
                 # The heading of an article is part of it.
-                return inside if _ROLE[word] == "edge" and inside in CONTENT else _ROLE[word]
+                return inside if role == "edge" and inside in CONTENT else role
     if name == "header" and inside not in CONTENT:
         return name
     return inside
@@ -65,6 +78,7 @@ def section_kind(name: str, attributes: str, inside: str) -> str:
 def page_pieces(page: str) -> Iterator[tuple[str, str, str]]:
     """Text runs and tags in order: (text, "", kind of section) or ("", tag, kind)."""
     open_sections: list[tuple[str, str]] = []
+    unclosed: Counter[str] = Counter()
     kind = "page"
     at = 0
     for m in _PIECES.finditer(page):
@@ -79,13 +93,13 @@ def page_pieces(page: str) -> Iterator[tuple[str, str, str]]:
         if name in SECTIONS:
             if not m[2]:
                 open_sections.append((name, kind))
+                unclosed[name] += 1
                 kind = section_kind(name, m[4], kind)
-            else:
-                for k in range(len(open_sections) - 1, -1, -1):
-                    if open_sections[k][0] == name:
-                        kind = open_sections[k][1]
-                        del open_sections[k:]
-                        break
+            elif unclosed[name]:
+                last = None
+                while last != name:
+                    last, kind = open_sections.pop()
+                    unclosed[last] -= 1
         yield "", m[2] + name, kind
     if at < len(page):
         yield page[at:], "", kind
@@ -111,6 +125,7 @@ class ContentWeights:
         # end the stretch only if there is much of it.
         for k in beside:
             self.words[k] = -0.25
+        self.words[WITHIN] = 0.0
         for k in CONTENT:
             self.words[k] = max(self.words[k], 0.5)
         self.unnamed = self.words | {"page": 2.0}
@@ -163,6 +178,8 @@ def main_text(page: str | None, weights: ContentWeights) -> str:
     for k, (text, tag, kind) in enumerate(pieces):
         if not tag:
             total += words[kind] * len(text.split())
+        elif kind == WITHIN:
+            continue
         elif named or kind != "page" or tag.lstrip("/") not in SECTIONS:
             total += weights.tag(tag)
         if total <= 0:
@@ -182,8 +199,10 @@ def main_text(page: str | None, weights: ContentWeights) -> str:
 def extract_main_text(pages: DataFrame, weights: ContentWeights) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
-    A null or empty page, or one without content, has empty text. Other columns
-    of ``pages`` are dropped; repeated rows stay.
+    A null or empty page, or one without content, has empty text. Pages of any
+    length are read whole, in time that grows with their length. Of stretches
+    with equal scores, the first is taken. Other columns of ``pages`` are
+    dropped; repeated rows stay.
     """
     rows = pages.select("page_id", "url", "html")
     schema = rows.select("page_id", "url").schema.add("text", "string").add("n_chars", "long")
