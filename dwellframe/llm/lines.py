@@ -172,7 +172,10 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     docs = docs.drop("n_lines_removed")
     gone = repeated_lines(docs, key).groupBy(key).agg(F.sort_array(F.collect_list("line")).alias("__gone"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__gone", i))
+    # Both lists are in order, so the kept stretches lie between neighbours of the removed lines.
+    lines = F.split("text", "\n")
+    edges = F.concat(F.array(F.lit(-1)), "__gone"), F.concat("__gone", F.array(F.size(lines)))
+    kept = F.flatten(F.zip_with(*edges, lambda a, b: F.slice(lines, a + 2, b - a - 1)))
     return (
         docs.join(gone, key, "left")
         .withColumn("text", F.when(F.col("__gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
