@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellframe.llm.blocks import text_blocks
+from dwellframe.llm.blocks import per_text, text_blocks
 
 ORDER = 3
 UNKNOWN = "und"
@@ -109,16 +109,12 @@ class LanguageModel:
         rare = np.flatnonzero(self.keys[slots] != codes)
         if len(rare):
             kinds, at = np.unique(codes[rare], return_inverse=True)
-        edges = np.minimum(bounds[:-1], max(len(codes) - 1, 0))
         out = np.zeros((len(bounds) - 1, len(self.langs)))
-        if not len(codes):
-            return out
         for k, tree in enumerate(self.trees):
             bits = self.table[k][rows]
             if len(rare):
                 bits[rare] = tree.bits(kinds)[at]
-            out[:, k] = np.add.reduceat(bits.astype(np.float64), edges)
-        out[np.diff(bounds) == 0] = 0
+            out[:, k] = per_text(bits.astype(np.float64), bounds)
         return out
 
 
@@ -127,12 +123,13 @@ def fit_language_model(docs: DataFrame, sample_docs: int = 1500) -> LanguageMode
 
     The sample is bounded: about ``sample_docs`` texts of each language, chosen
     by a hash of the text, so the model and the counts on the driver stay small
-    whatever the size of the table.
+    whatever the size of the table. Where there is nothing to learn from, the
+    model knows no language but ``und``.
     """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModel({UNKNOWN: (np.zeros(1, np.uint32), np.ones(1))})
     share = F.lit(0.0)
     for lang, n in sorted(sizes.items()):
         share = F.when(F.col("lang") == lang, F.lit(sample_docs / n)).otherwise(share)
@@ -159,7 +156,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, key: str = "doc_id"
 
     ``score`` is the winner's share of the probability that the codes imply. A
     null text, or one without a letter, is ``und`` with score 0; ties go to the
-    first language in alphabetical order.
+    first language in alphabetical order. Texts of any length are read whole.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(key), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("speaks"), "text")
@@ -175,7 +172,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, key: str = "doc_id"
                 best = bits.argmin(axis=1)
                 least = bits[np.arange(n), best]
                 share = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1)
-                speaks = np.asarray(batch.column(1)[block.first : block.first + n].to_pylist(), bool)
+                speaks = np.asarray(batch.column(1)[block.first : block.first + n].to_pylist(), bool) & (names[best] != UNKNOWN)
                 yield pa.record_batch(
                     [
                         batch.column(0)[block.first : block.first + n],

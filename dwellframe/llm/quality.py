@@ -76,16 +76,21 @@ def text_statistics(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class Discriminant:
-    """Two normal classes with shrunk covariances and their cached Cholesky factors."""
+    """Two normal classes with shrunk covariances and their cached Cholesky factors.
+
+    With examples of one class only, or none, nothing tells texts apart: every
+    score is then the share of good examples, or 0.5.
+    """
 
     def __init__(self, x: np.ndarray, y: np.ndarray, shrinkage: float = 0.02):
+        self.classes = []
+        self.share = float(y.mean()) if len(y) else 0.5
+        if self.share in (0, 1) or not len(y):
+            return
         self.middle, self.scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-6)
         z = (x - self.middle) / self.scale
-        self.classes = []
         for label in (0, 1):
             own = z[y == label]
-            if not len(own):
-                raise ValueError(f"no labelled text of class {label}")
             spread = np.atleast_2d(np.cov(own, rowvar=False, bias=True))
             spread = (1 - shrinkage) * spread + shrinkage * np.diag(np.diag(spread)) + 0.01 * np.eye(len(spread))
             root = np.linalg.cholesky(spread)
@@ -93,6 +98,8 @@ class Discriminant:
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Probability of class 1."""
+        if not self.classes:
+            return np.full(len(x), self.share)
         z = (x - self.middle) / self.scale
         logs = [prior - size - 0.5 * (((z - mean) @ root.T) ** 2).sum(axis=1) for mean, root, size, prior in self.classes]
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -700, 700)))
@@ -117,8 +124,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample:
                 yield pa.record_batch([batch.column(0)[block.first : block.first + len(x)], pa.array(list(x), pa.list_(pa.float64()))], ["quality", "x"])
 
     found = rows.mapInArrow(describe, "quality int, x array<double>").toArrow()
-    if not found.num_rows:
-        raise ValueError("no labelled text to learn from")
     x = np.asarray(found["x"].combine_chunks().flatten()).reshape(-1, len(STATISTICS))
     return Discriminant(x, np.asarray(found["quality"]))
 
@@ -127,7 +132,8 @@ def score_quality(docs: DataFrame, model: Discriminant) -> DataFrame:
     """All columns of ``docs`` and ``quality_score``, the probability that a text is good.
 
     Null counts as empty text; an empty text gets the score of its statistics,
-    which are all zero. Equal texts get equal scores. A column that is already
+    which are all zero. Equal texts get equal scores, and texts of any
+    length are read whole. A column that is already
     named ``quality_score`` is replaced.
     """
     docs = docs.drop("quality_score")

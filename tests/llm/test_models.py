@@ -1,11 +1,12 @@
 import os
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from dwellframe.llm.decontaminate import drop_leaks, find_leaks
-from dwellframe.llm.html_text import extract_main_text, fit_content_weights
-from dwellframe.llm.language import ContextTree, fit_language_model, grams, identify_language
+from dwellframe.llm.html_text import ContentWeights, extract_main_text, fit_content_weights, main_text
+from dwellframe.llm.language import ContextTree, LanguageModel, fit_language_model, grams, identify_language
 from dwellframe.llm.quality import fit_quality, score_quality
 
 
@@ -70,6 +71,44 @@ def test_main_text_of_pages_with_and_without_an_article(spark):
     assert got[3] == "The river rose for three days. Then it fell."
 
 
+def test_article_with_a_long_aside_and_telling_class_names(spark):
+    parts = ["The soup is made of leeks.", "Serve it with bread.", "Kings liked it too."]
+    aside = "<aside>" + "<p>more offers for you today</p>" * 300 + "</aside>"
+    page = f"<html><body><nav>Home</nav><article><p>{parts[0]}</p>{aside}<div class='side-dish'>{parts[1]}</div><div class='reply-to-the-king'>{parts[2]}</div><div class='comment-list'><article>I liked it</article></div></article></body></html>"
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    got = extract_main_text(pages, fit_content_weights(pages)).first()
+    assert got["text"] == " ".join(parts)
+    assert extract_main_text(pages.limit(0), fit_content_weights(pages.limit(0))).count() == 0
+
+
+def test_time_of_broken_markup_grows_with_its_length():
+    weights = ContentWeights({})
+    begin = time.process_time()
+    for broken in ("<a ", "<a x='", "<script ", "<!", "<div></p>", "<section></div>", '<a b="c" '):
+        main_text(broken * (400_000 // len(broken)), weights)
+    assert time.process_time() - begin < 30
+    assert main_text('<p title="a > b">one <y two</p> three', weights) == "one <y two three"
+
+
+def test_an_empty_text_costs_its_neighbours_nothing():
+    data = np.frombuffer(b"the theme", np.uint8)
+    codes, counts = np.unique(grams(data, np.array([0, 9])), return_counts=True)
+    model = LanguageModel({"en": (codes, counts.astype(float))})
+    alone = model.code_lengths(data, np.array([0, 9]))
+    assert model.code_lengths(data, np.array([0, 0, 9, 9])).tolist() == [[0], alone[0].tolist(), [0]]
+
+
+def test_models_without_examples(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    got = identify_language(docs, fit_language_model(docs)).collect()
+    assert [(r["lang_pred"], r["score"]) for r in got] == [("und", 0.0)] * 2
+    assert [r["quality_score"] for r in score_quality(docs, fit_quality(docs, labels)).collect()] == [0.5, 0.5]
+    none = docs.limit(0)
+    assert identify_language(none, fit_language_model(none)).count() == 0
+    assert score_quality(none, fit_quality(none, labels)).count() == 0
+
+
 ITEM = "A farmer named John sells 12 apples at the market for 3 dollars each while John keeps 12 pears at home"
 
 

@@ -66,9 +66,12 @@ def test_copies_without_their_original_and_successive_versions(spark):
     while len(versions) < 300:
         versions.append(edited(versions[-1], 2))
     rnd.shuffle(versions)
-    for texts in (copies, versions):
+    # Most of these are under 0.8 alike, though all stem from one text.
+    altered = [edited(original, rnd.choice((9, 14, 18))) for _ in range(200)]
+    altered += [edited(t, 2) for t in altered[:60]]
+    for texts, classes in ((copies, 1), (versions, 1), (altered, None)):
         want = _linked(texts)
-        assert set(want.values()) == {0}
+        assert len(set(want.values())) == classes or classes is None and 100 < len(set(want.values())) < 201
         docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
         assert dict(near_copy_classes(docs).collect()) == want
 
