@@ -10,12 +10,13 @@ Three rule sets are offered, from the simplest to the most thorough:
   districts, then returns a district-like comma part as written.
 
 Alias lists are ordered Python sequences; they are compiled into ``CASE WHEN``
-chains once, when the plan is built.
+chains once, when the plan is built. Dictionaries that come as a table, of any
+size, are matched by :func:`dwellframe.operators.aliases.add_district_from`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,10 +71,6 @@ _NUMBERED_WATERFALL = rf"(?:quận|quan|q\. ?|q){WS}*([0-9]{{1,2}})(?![\p{{L}}\p
 # Numbered districts in the lookup-first rule (no word end required).
 _NUMBERED_LOOKUP = rf"(?:quận|q\.?|q){WS}*([0-9]{{1,2}})"
 
-# Largest alias dictionary compiled into an expression; bigger ones should be
-# matched with a join instead.
-MAX_ALIASES = 2000
-
 
 def merge_aliases(
     defaults: Sequence[tuple[str, str]], overrides: Iterable[tuple[str, str]]
@@ -83,8 +80,6 @@ def merge_aliases(
     merged = dict(defaults)
     for alias, district in overrides:
         merged[alias] = district
-    if len(merged) > MAX_ALIASES:
-        raise ValueError(f"alias dictionary has {len(merged)} entries; at most {MAX_ALIASES}")
     return list(merged.items())
 
 
@@ -103,7 +98,7 @@ def _numbered(text: Column, pattern: str) -> Column:
     return F.when((n >= 1) & (n <= 12), F.concat(F.lit("Quận "), n.cast("string")))
 
 
-def _last_parts(lowered: Column, count: int = 3) -> list[Column]:
+def last_parts(lowered: Column, count: int = 3) -> list[Column]:
     """The last ``count`` comma parts, right to left; null where absent or
     when the text has no comma."""
     parts = F.split(lowered, ",", -1)
@@ -161,19 +156,24 @@ def _segments_from(lowered: Column, parts: Sequence[Column], aliases) -> Column:
 
 
 def _waterfall_from(lowered: Column, parts: Sequence[Column], aliases, full: Column | None = None) -> Column:
-    tiers = []
-    for part in parts:
-        padded = F.concat(F.lit(" "), strip_ws(part), F.lit(" "))
-        tiers += [first_alias(part, aliases), _numbered(padded, _NUMBERED_WATERFALL)]
     if full is None:
         full = F.concat(F.lit(" "), lowered, F.lit(" "))
-    tiers.append(_numbered(full, _NUMBERED_WATERFALL))
     prefixed = [(f"{pf} {alias}", district) for alias, district in aliases for pf in WATERFALL_PREFIXES]
-    tiers.append(first_alias(full, prefixed))
-    lookup = dict(aliases)
+    in_parts = [first_alias(part, aliases) for part in parts]
+    return waterfall_tiers(full, parts, in_parts, first_alias(full, prefixed), dict(aliases))
+
+
+def waterfall_tiers(
+    full: Column, parts: Sequence[Column], in_parts: Sequence[Column], prefixed: Column, lookup: Mapping[str, str]
+) -> Column:
+    """District by the first tier that has one, given the aliases found in each
+    part (``in_parts``) and after a district prefix (``prefixed``)."""
+    tiers = []
+    for part, found in zip(parts, in_parts, strict=True):
+        padded = F.concat(F.lit(" "), strip_ws(part), F.lit(" "))
+        tiers += [found, _numbered(padded, _NUMBERED_WATERFALL)]
     bare = [(name, lookup[name]) for name in WATERFALL_BARE_NAMES if name in lookup]
-    tiers.append(first_alias(full, bare))
-    return F.coalesce(*tiers, F.lit(OTHER))
+    return F.coalesce(*tiers, _numbered(full, _NUMBERED_WATERFALL), prefixed, first_alias(full, bare), F.lit(OTHER))
 
 
 def district_segments(c, aliases: Sequence[tuple[str, str]] = DEFAULT_ALIASES) -> Column:
@@ -181,7 +181,7 @@ def district_segments(c, aliases: Sequence[tuple[str, str]] = DEFAULT_ALIASES) -
     whole text, else 'Khác'. Prefer :func:`add_district` on large tables."""
     c = as_column(c)
     lowered = F.lower(c)
-    value = _segments_from(lowered, _last_parts(lowered), aliases)
+    value = _segments_from(lowered, last_parts(lowered), aliases)
     return F.when(is_blank(c), F.lit(OTHER)).otherwise(value)
 
 
@@ -194,7 +194,7 @@ def district_waterfall(c, aliases: Sequence[tuple[str, str]] = DEFAULT_ALIASES)
     """
     c = as_column(c)
     lowered = F.lower(c)
-    value = _waterfall_from(lowered, _last_parts(lowered), aliases)
+    value = _waterfall_from(lowered, last_parts(lowered), aliases)
     return F.when(is_blank(c), F.lit(OTHER)).otherwise(value)
 
 

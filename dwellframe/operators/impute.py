@@ -2,14 +2,16 @@
 
 Fitted fills (mean, median, mode) compute their statistic with one distributed
 aggregate and bring back a single value per column; the fill itself is a
-narrow ``coalesce``. Forward fill is range-bucketed so that no window ever
-spans the whole table.
+narrow ``coalesce``. Forward fill scans ranges of rows side by side and carries
+values from one range to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,61 +94,51 @@ def apply_strategies(df: DataFrame, strategies: Mapping[str, str], fill_values:
     return df
 
 
-def forward_fill(
-    df: DataFrame,
-    column: str,
-    order_cols: Sequence[str],
-    output: str | None = None,
-    rows_per_bucket: int = 2_000_000,
-) -> DataFrame:
+def forward_fill(df: DataFrame, column: str, order_cols: Sequence[str], output: str | None = None) -> DataFrame:
     """Carry the last non-null ``column`` value down the rows in ``order_cols`` order.
 
-    The first order column is cut into ranges of about ``rows_per_bucket``
-    rows (approximate quantiles). Each range fills within itself under a
-    window partitioned by range; the last non-null value of every range is
-    then carried across ranges on a table with one row per range and joined
-    back. Leading nulls stay null.
+    The rows are dealt to ranges of all order columns and of their own number,
+    so that rows with one busy timestamp, or even with equal keys, are spread
+    too. Each range fills within itself in one pass; the last value of every
+    range is carried over to those after it. Leading nulls stay null, and rows
+    with equal keys follow each other in any order.
     """
     output = output or column
-    lead = order_cols[0]
-    key = F.col(lead).cast("timestamp").cast("double") if _is_time(df, lead) else F.col(lead).cast("double")
-    n = df.count()
-    buckets = max(1, -(-n // rows_per_bucket))
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = df.select(key.alias("k")).agg(F.percentile_approx("k", probs, 100_000).alias("c")).first()["c"]
-        cuts = sorted(set(cuts))
-        bucket = F.lit(0)
-        for cut in cuts:
-            bucket = bucket + F.when(key >= F.lit(cut), 1).otherwise(0)
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("__bucket", bucket)
-    order = [F.col(c) for c in order_cols]
-    w = Window.partitionBy("__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    filled = tagged.withColumn("__within", F.last(F.col(column), ignorenulls=True).over(w))
-    if buckets == 1:
-        return filled.withColumn(output, F.col("__within")).drop("__bucket", "__within")
-    tail = (
-        tagged.where(F.col(column).isNotNull())
-        .groupBy("__bucket")
-        .agg(F.max_by(F.col(column), F.struct(*order)).alias("__tail"))
-    )
-    # One row per range (at most `buckets` rows, sized above): carrying a value
-    # across ranges is a window over this tiny table, broadcast back.
-    ranges = F.broadcast(
-        tagged.select("__bucket").distinct().join(F.broadcast(tail), "__bucket", "left")
+    keys = [*order_cols, "__number"]
+    # Written once, so that the ranges stay the same in every later job and retry.
+    ranged = (
+        df.withColumn("__number", F.monotonically_increasing_id())
+        .repartitionByRange(*map(F.col, keys))
+        .sortWithinPartitions(*keys)
+        .withColumn("__range", F.spark_partition_id())
+        .checkpoint()
     )
-    wb = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = ranges.select("__bucket", F.last("__tail", ignorenulls=True).over(wb).alias("__carry"))
-    out = filled.join(F.broadcast(carry), "__bucket", "left")
-    return out.withColumn(output, F.coalesce(F.col("__within"), F.col("__carry"))).drop(
-        "__bucket", "__within", "__carry"
+    kind = df.schema[column].dataType
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            values = batch.column(column)
+            if last is not None:
+                values = pa.concat_arrays([last, values])
+            at = np.arange(len(values))
+            known = np.maximum.accumulate(np.where(values.is_valid().to_numpy(zero_copy_only=False), at, 0))
+            filled = values.take(pa.array(known))
+            if last is not None:
+                filled = filled[1:]
+            if len(filled):
+                last = filled[-1:]
+            yield pa.RecordBatch.from_arrays([*batch.columns, filled], [*batch.schema.names, "__within"])
+
+    within = ranged.mapInArrow(fill, T.StructType([*ranged.schema.fields, T.StructField("__within", kind)]))
+    ends = ranged.groupBy("__range").agg(
+        F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*keys))).alias("__end")
     )
-
-
-def _is_time(df: DataFrame, c: str) -> bool:
-    return isinstance(df.schema[c].dataType, (T.TimestampType, T.TimestampNTZType, T.DateType))
+    # One row for each range.
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("__range", F.last("__end", ignorenulls=True).over(before).alias("__carried"))
+    out = within.join(F.broadcast(carried), "__range").withColumn(output, F.coalesce("__within", "__carried"))
+    return out.drop("__number", "__range", "__within", "__carried")
 
 
 def impute_by_identity(df: DataFrame, price: str, unit_price: str, area: str, embedded_area: str) -> DataFrame:

@@ -129,20 +129,14 @@ def describe_table(df: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
 def frequency_table(df: DataFrame, columns: Sequence[str], top: int = 20) -> DataFrame:
     """Top values per column with counts and percents (null counted as a
     value), ranked by count then value (null last), plus cardinality."""
-    total = df.count()
-    long = _unpivot(df, columns)
-    counts = long.groupBy("column", "value").agg(F.count("*").alias("count"))
-    w = Window.partitionBy("column").orderBy(F.desc("count"), F.asc_nulls_last("value"))
-    card = Window.partitionBy("column")
-    ranked = counts.select(
-        "column",
-        "value",
-        "count",
-        (F.lit(100.0) * F.col("count") / F.lit(max(total, 1))).alias("percent"),
-        F.row_number().over(w).alias("rank"),
-        F.count("value").over(card).alias("cardinality"),
-    )
-    return ranked.where(F.col("rank") <= top)
+    counts = _unpivot(df, columns).groupBy("column", "value").agg(F.count("*").alias("count"))
+    per = counts.groupBy("column").agg(F.sum("count").alias("rows"), F.count("value").alias("cardinality"))
+    # The limit stands right on the rank, so that every task passes on no more than its own top values.
+    order = Window.partitionBy("column").orderBy(F.desc("count"), F.asc_nulls_last("value"))
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    percent = F.lit(100.0) * F.col("count") / F.col("rows")
+    # ``per`` has one row for each of ``columns``.
+    return ranked.join(F.broadcast(per), "column").select("column", "value", "count", percent.alias("percent"), "rank", "cardinality")
 
 
 def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellframe.functions.district import (
-    DEFAULT_ALIASES,
     OTHER,
     add_district,
     district_lookup_first,
-    merge_aliases,
 )
 from dwellframe.functions.numeric import safe_div
 from dwellframe.functions.text import (
@@ -26,6 +24,7 @@ from dwellframe.functions.text import (
     split_price_area,
 )
 from dwellframe.operators import columns as cols
+from dwellframe.operators.aliases import add_district_from, merged_alias_table
 from dwellframe.operators.features import ordinal_codes
 from dwellframe.operators.impute import cross_check_area as _cross_check
 from dwellframe.operators.impute import forward_fill, impute_by_identity as _by_identity, impute_constant as _constant
@@ -69,27 +68,11 @@ def district_segments_job(spark: SparkSession, folder: str) -> DataFrame:
     return add_district(raw.select("listing_id", "dia_chi"), "dia_chi", "Quan").select("listing_id", "Quan")
 
 
-def load_aliases(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    """Default aliases merged with the user's override table (in priority order).
-
-    The override table is a small dictionary; its size is checked before it
-    is brought to the driver and compiled into the plan.
-    """
-    overrides = read_alias_overrides(spark, folder)
-    n = overrides.count()
-    from dwellframe.functions.district import MAX_ALIASES
-
-    if n > MAX_ALIASES:
-        raise ValueError(f"alias_overrides holds {n} rows; at most {MAX_ALIASES} are supported")
-    rows = overrides.orderBy("priority").collect()
-    return merge_aliases(DEFAULT_ALIASES, [(r["alias"], r["district"]) for r in rows])
-
-
 def district_waterfall_job(spark: SparkSession, folder: str) -> DataFrame:
-    aliases = load_aliases(spark, folder)
-    raw = read_listings(spark, folder)
-    df = add_district(raw.select("listing_id", "dia_chi"), "dia_chi", "Quan", "waterfall", aliases)
-    return df.select("listing_id", "Quan")
+    """District of every listing by the default aliases and the override table."""
+    raw = read_listings(spark, folder).select("listing_id", "dia_chi")
+    aliases = merged_alias_table(read_alias_overrides(spark, folder))
+    return add_district_from(raw, "dia_chi", "Quan", aliases).select("listing_id", "Quan")
 
 
 def district_lookup_first_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,20 +80,24 @@ def district_lookup_first_job(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select("listing_id", district_lookup_first(F.col("dia_chi")).alias("Quan"))
 
 
+def unmatched_listings(raw: DataFrame) -> DataFrame:
+    """Listings whose address the packaged district rule sends to 'Khác'."""
+    return add_district(raw, "dia_chi", "__district").where(F.col("__district") == OTHER).drop("__district")
+
+
 def unmatched_districts(raw: DataFrame) -> DataFrame:
-    """Addresses the packaged district rule sends to 'Khác', with counts."""
-    miss = add_district(raw.select("dia_chi"), "dia_chi", "__q").where(F.col("__q") == OTHER)
-    per = miss.groupBy("dia_chi").agg(F.count("*").alias("n"))
-    total = miss.count()
+    """Rows of every distinct unplaced address (null is one), and of all together."""
+    # Each distinct address is parsed once.
+    per = unmatched_listings(raw.groupBy("dia_chi").agg(F.count("*").alias("n"))).checkpoint()
+    total = per.agg(F.sum("n")).first()[0] or 0
     return per.withColumn("total_unmatched", F.lit(total).cast("long"))
 
 
 def unmatched_districts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Report unplaced addresses and export the report as a header CSV folder."""
-    out = unmatched_districts(read_listings(spark, folder))
-    path = work_path(spark, "unmatched_districts")
-    write_csv(out, path)
-    return out
+    """Export the unplaced listings as a header CSV folder and count their addresses."""
+    raw = read_listings(spark, folder)
+    write_csv(unmatched_listings(raw), work_path(spark, "unmatched_districts"))
+    return unmatched_districts(raw)
 
 
 def keyword_category_job(spark: SparkSession, folder: str) -> DataFrame:

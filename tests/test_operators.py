@@ -35,12 +35,35 @@ def test_modes_ties_to_smallest(spark):
     assert [r.c for r in filled].count("a") == 3
 
 
-def test_forward_fill_across_ranges(spark):
-    data = [(i, v) for i, v in enumerate([None, 1, None, None, 4, None, None, None, 9, None])]
-    df = spark.createDataFrame(data, "k long, v long")
-    for per in (1_000_000, 3):
-        out = I.forward_fill(df, "v", ["k"], "f", rows_per_bucket=per).orderBy("k").collect()
-        assert [r.f for r in out] == [None, 1, 1, 1, 4, 4, 4, 4, 9, 9]
+def test_forward_fill_with_a_busy_timestamp(spark):
+    rng = np.random.default_rng(2)
+    # A third of the rows have the same first key, and some rows are equal in both.
+    rows = [(int(t), i // 2 * 2, None if rng.random() < 0.7 else f"v{i // 2}") for i, t in enumerate(np.where(np.arange(600) % 3, np.arange(600) // 6, 40))]
+    rows = [(t, i, v if i % 4 else None) for t, i, v in rows]
+    df = spark.createDataFrame(rows, "t long, i long, v string").dropDuplicates(["t", "i"]).repartition(5)
+    kept = sorted((r.t, r.i, r.v) for r in df.select("t", "i", F.coalesce("v", F.lit("")).alias("v")).collect())
+    want, last = [], None
+    for t, i, v in kept:
+        last = v or last
+        want.append((t, i, last))
+    out = I.forward_fill(df, "v", ["t", "i"], "f")
+    assert [(r.t, r.i, r.f) for r in out.orderBy("t", "i").collect()] == want
+    assert out.columns == ["t", "i", "v", "f"]
+
+
+def test_forward_fill_of_equal_keys_and_no_rows(spark):
+    df = spark.createDataFrame([(1, None)] + [(2, 5.0)] * 300 + [(3, None)], "k long, v double")
+    assert sorted((r.k, r.v) for r in I.forward_fill(df.where("k != 1"), "v", ["k"]).collect()) == [(2, 5.0)] * 300 + [(3, 5.0)]
+    assert [r.v for r in I.forward_fill(df, "v", ["k"]).where("k = 1").collect()] == [None]
+    assert I.forward_fill(df.limit(0), "v", ["k"]).count() == 0
+
+
+def test_frequency_table(spark):
+    df = spark.createDataFrame([("b", 1), ("b", 2), ("a", 3), ("a", 4), (None, 5), (None, 6), ("c", 7), ("d", 8)], "x string, y int")
+    out = S.frequency_table(df, ["x", "y"], top=3)
+    assert [tuple(r) for r in out.where("column = 'x'").orderBy("rank").collect()] == [("x", "a", 2, 25.0, 1, 4), ("x", "b", 2, 25.0, 2, 4), ("x", None, 2, 25.0, 3, 4)]
+    assert [(r.value, r.cardinality) for r in out.where("column = 'y'").orderBy("rank").collect()] == [("1", 8), ("2", 8), ("3", 8)]
+    assert S.frequency_table(df.limit(0), ["x"]).count() == 0
 
 
 def test_iqr_keeps_nulls(spark):
