@@ -3,7 +3,7 @@
 A table cuts a few Gaussian projections of each vector into slots of equal width;
 the slots together name a bucket. A query visits buckets around its own in order
 of the estimated chance that a neighbour was perturbed into them, until a given
-share of that chance is covered. The candidates of all tables are reranked by
+share of that chance is covered and enough vectors are met. The candidates of all tables are reranked by
 their exact inner products.
 
 Vectors get one more coordinate that makes them equally long. Queries are scaled
@@ -37,7 +37,7 @@ class ProbeIndex:
 
     def __init__(self, sample: np.ndarray, longest: float, tables: int, k: int, covered: float, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.longest, self.covered, self.tables = longest, covered, tables
+        self.longest, self.covered, self.tables, self.k = longest, covered, tables, k
         self.lines = rng.normal(size=(tables, sample.shape[1] + 1, PROJECTIONS))
         self.shifts = rng.uniform(size=(tables, PROJECTIONS))
         products = self.aim(sample) @ self.lift(sample).T
@@ -46,6 +46,7 @@ class ProbeIndex:
         #: Distance at which a neighbour is expected.
         self.reach = max(math.sqrt(max(2 - 2 * float(np.median(near[:, 0])), 0)), 1e-3)
         self.groups: list[dict[int, tuple[int, int]]] = []
+        self.held: list[np.ndarray] = []
 
     def lift(self, x: np.ndarray) -> np.ndarray:
         x = x / self.longest
@@ -66,7 +67,8 @@ class ProbeIndex:
         """Put neighbouring buckets into groups of like size; a large bucket spans several."""
         for table in range(self.tables):
             found, group, held = {}, 0, 0
-            for bucket, n in sorted((b, n) for t, b, n in counts if t == table):
+            buckets = sorted((b, n) for t, b, n in counts if t == table)
+            for bucket, n in buckets:
                 parts = -(-n // _GROUP)
                 if held and held + n > _GROUP:
                     group, held = group + 1, 0
@@ -76,6 +78,7 @@ class ProbeIndex:
                 else:
                     held += n
             self.groups.append(found)
+            self.held.append(np.array([n for _, n in buckets], np.int64))
 
     def probes(self, x: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
         """Occupied buckets, and for each query whether it visits them."""
@@ -87,8 +90,11 @@ class ProbeIndex:
         order = np.argsort(-chance, axis=1, kind="stable")
         ranked = np.take_along_axis(chance, order, 1)
         before = np.cumsum(ranked, axis=1) - ranked
+        # The query itself may be among the vectors met.
+        held = self.held[table][order]
+        few = np.cumsum(held, axis=1) - held <= self.k
         visited = np.zeros(chance.shape, bool)
-        np.put_along_axis(visited, order, before < self.covered * ranked.sum(axis=1, keepdims=True), 1)
+        np.put_along_axis(visited, order, few | (before < self.covered * ranked.sum(axis=1, keepdims=True)), 1)
         return buckets, visited
 
 
@@ -110,7 +116,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the k nearest vectors found.
 
     Both tables have ``vec_id`` and ``embedding``; ids are unique. A query's own
-    id is no candidate. Null and zero vectors, those with a null or non-finite
+    id is no candidate; a query gets k rows, or all candidates if there are
+    fewer. Ties go to the smaller id. Null and zero vectors, those with a null or non-finite
     component, and those whose length isn't the usual one take no part. The
     distance scale is fitted on about ``sample`` vectors; all are indexed.
     """

@@ -45,6 +45,16 @@ def test_recall_with_unequal_lengths(spark):
     assert np.mean([len(got.get(q, set()) & {p[0] for p in want[q]}) / 10 for q in want]) >= 0.9
 
 
+def test_every_query_gets_k_neighbours(spark):
+    rng = np.random.default_rng(6)
+    # Two tight groups of 15 on opposite sides: a query must go over to the other one.
+    x = np.where(np.arange(30) % 2, 1.0, -1.0)[:, None] * np.ones(8) + 0.01 * rng.normal(size=(30, 8))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    for k, want in ((20, 20), (40, 29)):
+        found = nearest_neighbours(vectors, vectors, k=k).groupBy("query_id").count().collect()
+        assert [r["count"] for r in found] == [want] * 30
+
+
 def test_few_and_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     two = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], schema)
