@@ -3,9 +3,10 @@
 Email addresses, IP addresses, card and phone numbers of regular form are the
 seeds. The words beside them are patterns such as "card" before a number. A
 pattern is as trustworthy as the share of its instances that are known to be of
-one kind, an unknown instance as its best patterns, and the two are scored in
+one kind, an unknown instance as its best pattern, and the two are scored in
 turn. What trusted patterns point at is reported too, such as a mistyped card
-number that always follows the same word.
+number that follows the same word as others, and counts as known in the next
+round, so that the words beside it become patterns as well.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-#: Least confidence of a trusted pattern or instance, and least number of seeds beside a pattern.
+#: Least confidence of a trusted pattern or instance, and least number of known instances beside a pattern.
 TRUST = 0.8
 SUPPORT = 5
-ROUNDS = 3
+ROUNDS = 4
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -29,9 +30,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_TOKEN = re.compile(r"[0-9]\S*")
-_BEFORE = re.compile(r"(\w+)\W*\Z")
-_AFTER = re.compile(r"\W*(\w+)")
+#: Groups of digits with single spaces between them, or the rest of a word from its first digit or at sign.
+_TOKEN = re.compile(r"[0-9][0-9().-]*(?: [0-9(][0-9().-]*)+(?!\w)|[0-9@]\S*")
+_BEFORE = re.compile(r"(?:(\w+)\W+)?(\w+)\W*\Z")
+_AFTER = re.compile(r"\W*(\w+)(?:\W+(\w+))?")
 
 
 def _luhn(digits: str) -> bool:
@@ -83,25 +85,37 @@ def regular_forms(text: str) -> list[tuple[int, int, int]]:
 
 
 def _instances(text: str, seeds: list[tuple[int, int, int]]) -> list[dict]:
-    """The seeds and every other word with a digit, each with the words beside it."""
+    """The seeds and every other number or word with a digit or at sign, each with
+    the one and two words before and after it."""
     spans = [(a, b, k) for a, k, b in seeds]
-    free = 0
+    covered: list[list[int]] = []
+    for a, _, b in seeds:
+        if covered and a < covered[-1][1]:
+            covered[-1][1] = max(b, covered[-1][1])
+        else:
+            covered.append([a, b])
+    free = at = 0
     for m in _TOKEN.finditer(text):
-        a = m.start()
+        a, b = m.span()
         while a > free and not text[a - 1].isspace():
             a -= 1
-        free = m.end()
-        b = m.end()
+        free = b
         while a < b and not text[a].isalnum():
             a += 1
         while b > a and not text[b - 1].isalnum():
             b -= 1
-        if not any(a < y and x < b for x, y, _ in spans[: len(seeds)]):
+        while at < len(covered) and covered[at][1] <= a:
+            at += 1
+        if a < b and (at == len(covered) or covered[at][0] >= b):
             spans.append((a, b, -1))
     out = []
     for a, b, kind in spans:
-        left, right = _BEFORE.search(text[max(0, a - 40) : a]), _AFTER.match(text[b : b + 40])
-        beside = [side + m[1].lower() for side, m in (("<", left), (">", right)) if m]
+        left, right = _BEFORE.search(text[max(0, a - 60) : a]), _AFTER.match(text[b : b + 60])
+        beside = []
+        if left:
+            beside += ["<" + left[2].lower()] + ["<" + f"{left[1]} {left[2]}".lower()] * bool(left[1])
+        if right:
+            beside += [">" + right[1].lower()] + [">" + f"{right[1]} {right[2]}".lower()] * bool(right[2])
         out.append({"start": a, "end": b, "kind": kind, "value": text[a:b], "beside": beside})
     return out
 
@@ -123,19 +137,21 @@ def discover(instances: DataFrame) -> DataFrame:
     patterns that an occurrence matches.
     """
     edges = instances.select("value", "kind", F.explode("beside").alias("pattern")).distinct().checkpoint()
-    sizes = edges.groupBy("pattern").agg(F.countDistinct("value").alias("n"), F.sum((F.col("kind") >= 0).cast("int")).alias("seeds"))
-    sizes = sizes.where(F.col("seeds") >= SUPPORT).select("pattern", "n")
+    # A pattern of fewer values can't get enough support in any round.
+    sizes = edges.groupBy("pattern").agg(F.countDistinct("value").alias("n")).where(F.col("n") >= SUPPORT)
     edges = edges.join(sizes, "pattern").checkpoint()
-    known = edges.where("kind >= 0").select("value", "kind", F.lit(1.0).alias("trust")).distinct()
-    unknown = edges.where("kind < 0").select("value", "pattern")
+    seeds = edges.where("kind >= 0").select("value", "kind", F.lit(1.0).alias("trust")).distinct()
     links = edges.select("pattern", "value", "n").distinct()
-    guessed = None
+    unknown = edges.where("kind < 0").select("value", "pattern")
+    known, found = seeds, None
     for _ in range(ROUNDS):
-        trusted = known if guessed is None else known.unionAll(guessed)
-        patterns = links.join(trusted, "value").groupBy("pattern", "kind").agg((F.sum("trust") / (F.first("n") + 1)).alias("trust")).where(F.col("trust") >= TRUST)
-        guessed = unknown.join(patterns, "pattern").groupBy("value", "kind").agg(F.max("trust").alias("trust")).checkpoint()
+        share = F.sum("trust") / (F.first("n") + 1)
+        patterns = links.join(known, "value").groupBy("pattern", "kind").agg(F.count("*").alias("support"), share.alias("trust"))
+        trusted = patterns.where((F.col("support") >= SUPPORT) & (F.col("trust") >= TRUST)).drop("support")
+        found = unknown.join(trusted, "pattern").groupBy("value", "kind").agg(F.max("trust").alias("trust")).checkpoint()
+        known = seeds.unionAll(found).groupBy("value", "kind").agg(F.max("trust").alias("trust"))
     best = F.max(F.struct("trust", (-F.col("kind")).alias("minus")))
-    return guessed.groupBy("value").agg(best.alias("best")).select("value", (-F.col("best.minus")).alias("kind"))
+    return found.groupBy("value").agg(best.alias("best")).select("value", (-F.col("best.minus")).alias("kind"))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -144,7 +160,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     Columns: ``key``, the numbers of regular forms ``n_email``, ``n_ip``,
     ``n_card`` and ``n_phone``, ``base`` with their spans and ``spans`` with
     those that context reveals as well, both as kind:start:end by start. Null
-    counts as empty text. ``key`` is unique.
+    counts as empty text. ``key`` is unique. The time for a text grows with its
+    length; of equally trusted kinds, the first of ``KINDS`` is taken.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from dwellframe.llm.personal_data import KINDS, find_personal_data, regular_forms
 
@@ -42,6 +43,37 @@ def test_forms_match_the_plain_patterns():
         assert regular_forms(text) == _plain_forms(text), text
 
 
+def _cards(start, count, valid=True):
+    """Made-up numbers of sixteen digits that pass the check digit, or miss it by one."""
+    out = []
+    for n in range(start, start + count):
+        body = f"4{n:014d}"
+        digit = next(d for d in "0123456789" if _luhn(body + d))
+        out.append(body + (digit if valid else str((int(digit) + 1) % 10)))
+    return out
+
+
+def test_discoveries_lead_to_new_patterns(spark):
+    texts = [f"mastercard {c}" for c in _cards(0, 100)]
+    # Mistyped cards are known by the word before them; they alone show that "visum" follows cards.
+    texts += [f"mastercard {c} visum" for c in _cards(500, 15, valid=False)]
+    grouped = " ".join(re.findall("....", _cards(900, 1, valid=False)[0]))
+    texts += [f"{grouped} visum", "1234 alone"]
+    got = {r["doc_id"]: r for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i]["spans"] for i in range(100, 115)] == ["card:11:27"] * 15
+    assert (got[115]["base"], got[115]["spans"]) == ("", "card:0:19")
+    assert got[116]["spans"] == ""
+
+
+def test_long_texts_and_no_documents(spark):
+    long = "write to someone@example.com or 12 34 x5 " * 20_000
+    docs = spark.createDataFrame([(1, long)], "doc_id long, text string")
+    began = time.monotonic()
+    assert find_personal_data(docs).first()["n_email"] == 20_000
+    assert time.monotonic() - began < 60
+    assert find_personal_data(docs.limit(0)).count() == 0
+
+
 def test_trusted_context_reveals_a_mistyped_number(spark):
     cards = ["4111111111111111", "5500000000000004", "340000000000009", "30000000000004", "6011000000000004", "4012888888881881", "4222222222222", "5105105105105100", "4000056655665556", "2223003122003222"]
     rows = [(k, f"Paid by mastercard {c} today") for k, c in enumerate(cards)]
