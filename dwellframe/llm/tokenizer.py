@@ -22,7 +22,7 @@ import json
 import os
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import regex
@@ -50,6 +50,7 @@ class MergeAutomaton:
             self.cut.setdefault((u, v), k)
             self.made.setdefault(u + v, (k, u, v))
         self.inner = {t for t in vocab if not t.endswith(end)}
+        self.longest_end = max((len(t) - len(end) for t in vocab if t.endswith(end)), default=0)
         self.reach: dict[str, int] = {}  # length of the longest inner token by its first three signs
         for t in self.inner:
             self.reach[t[:3]] = max(self.reach.get(t[:3], 0), len(t))
@@ -98,10 +99,11 @@ class MergeAutomaton:
         while i < n:
             if size >= n - i:
                 size = n - i
-                token = word[i:] + end
-                if token in vocab and (not last or has_arc(last, token)):
-                    out.append(token)
-                    break
+                if size <= self.longest_end:
+                    token = word[i:] + end
+                    if token in vocab and (not last or has_arc(last, token)):
+                        out.append(token)
+                        break
                 size -= 1
             size = min(size, reach(word[i : i + 3], 2))
             while size:
@@ -135,25 +137,30 @@ class WordTokenizer:
         (pattern,) = (p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(pattern).findall
         self.signs = {b: s for b, s in enumerate(_byte_signs())}
-        self.known: dict[str, tuple[bytes, str, int]] = {}
+        #: What each id stands for: the label of its arc.
+        self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
+        self.known: dict[str, bytes] = {}
 
-    def _learn(self, word: str) -> tuple[bytes, str, int]:
+    def _learn(self, word: str) -> bytes:
         tokens = self.automaton.spell("".join(map(self.signs.__getitem__, word.encode())))
-        ids = array("I", map(self.automaton.vocab.__getitem__, tokens))
-        return ids.tobytes(), " ".join(tokens), len(ids)
+        return array("I", map(self.automaton.vocab.__getitem__, tokens)).tobytes()
 
-    def encode(self, text: str) -> tuple[bytes, str, int]:
-        """Ids as little-endian 32-bit integers, the decoded text, and the number of ids."""
-        parts: list[tuple[bytes, str, int]] = []
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian 32-bit integers."""
+        parts: list[bytes] = []
         at = 0
         for m in self.splits.finditer(text):
             parts += self._plain(text[at : m.start()])
-            parts.append((array("I", [self.special[m[0]]]).tobytes(), m[0], 1))
+            parts.append(array("I", [self.special[m[0]]]).tobytes())
             at = m.end()
         parts += self._plain(text[at:])
-        return b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts]), sum([p[2] for p in parts])
+        return b"".join(parts)
+
+    def decode(self, ids: Iterable[int]) -> str:
+        """The labels of the ids. Vocabularies with word ends keep them, and a space stands between tokens."""
+        return " ".join(map(self.labels.__getitem__, ids))
 
-    def _plain(self, text: str) -> list[tuple[bytes, str, int]]:
+    def _plain(self, text: str) -> list[bytes]:
         if not text.isascii():
             # A capital sigma becomes the inner form wherever it stands.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
@@ -165,10 +172,9 @@ class WordTokenizer:
         known, learn = self.known, self._chunk
         return [known.get(w) or learn(w) for w in text.split()]
 
-    def _chunk(self, text: str) -> tuple[bytes, str, int]:
+    def _chunk(self, text: str) -> bytes:
         """The same for a stretch between white space, which words never cross."""
-        found = [self._learn(w) for w in self.words(text)]
-        whole = b"".join([p[0] for p in found]), " ".join([p[1] for p in found]), sum([p[2] for p in found])
+        whole = b"".join(map(self._learn, self.words(text)))
         if len(text) < 100:
             self.known[text] = whole
         return whole
@@ -206,15 +212,35 @@ def encode_texts(docs: DataFrame, vocabulary: str, ids: bool = True) -> DataFram
                 part = batch.slice(at, 512)
                 found = []
                 for text in part.column(place):
-                    raw, decoded, n = tokenizer.encode(text.as_py() or "")
-                    row = [n, hashlib.sha256(raw).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()]
-                    found.append(row + [memoryview(raw).cast("I").tolist()] * ids)
+                    raw = tokenizer.encode(text.as_py() or "")
+                    found_ids = memoryview(raw).cast("I").tolist()
+                    decoded = tokenizer.decode(found_ids)
+                    row = [len(found_ids), hashlib.sha256(raw).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()]
+                    found.append(row + [found_ids] * ids)
                 columns = [pa.array(c, t) for c, t in zip(zip(*found), [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())], strict=False)]
                 yield pa.record_batch([*part.columns, *columns], [*part.schema.names, *new])
 
     return docs.mapInArrow(encode, schema)
 
 
+def decode_texts(docs: DataFrame, vocabulary: str, column: str = "token_ids") -> DataFrame:
+    """All columns of ``docs`` and ``decoded``, the text that the ids in ``column`` stand for.
+
+    Null ids give null, no ids give empty text, and an id that the vocabulary
+    lacks is an error. A column named ``decoded`` is replaced.
+    """
+    docs = docs.drop("decoded")
+    place = docs.columns.index(column)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = load_tokenizer(vocabulary)
+        for batch in batches:
+            texts = [None if row is None else tokenizer.decode(row) for row in batch.column(place).to_pylist()]
+            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+
+    return docs.mapInArrow(decode, T.StructType([*docs.schema.fields, T.StructField("decoded", T.StringType())]))
+
+
 def default_vocabulary(folder: str | None = None) -> str:
     """``word_bpe_49k.json`` in ``folder``, or in the folder that TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
