@@ -10,6 +10,7 @@ from dwellframe.ml.split import seeded_split
 from dwellframe.operators import features as FE
 from dwellframe.operators import impute as I
 from dwellframe.operators import outliers as O
+from dwellframe.operators import quantiles
 from dwellframe.operators import stats as S
 from dwellframe.operators.quantiles import column_modes, exact_quantiles, order_statistic, quantile_values
 
@@ -28,6 +29,26 @@ def test_exact_quantiles_match_numpy_with_refinement(spark):
     assert order_statistic(df, "v", 10, bins=4, cap=5) == np.sort(vals)[10]
 
 
+def test_quantiles_never_gather_a_group_in_one_task(spark, monkeypatch):
+    plans = []
+
+    def seen(step):
+        def call(*args, **kw):
+            found = step(*args, **kw)
+            plans.append(found._jdf.queryExecution().sparkPlan().toString())
+            return found
+
+        return call
+
+    monkeypatch.setattr(quantiles, "_refine", seen(quantiles._refine))
+    monkeypatch.setattr(quantiles, "_pick", seen(quantiles._pick))
+    df = spark.range(1000).selectExpr("cast(id AS double) AS v")
+    assert quantile_values(df, "v", [0.5], bins=8, cap=20) == [499.5]
+    assert order_statistic(df, "v", 7, bins=8, cap=20) == 7.0
+    # A join by group would sort all values of a group in one place.
+    assert len(plans) > 2 and not any("SortMergeJoin" in p for p in plans)
+
+
 def test_modes_ties_to_smallest(spark):
     df = spark.createDataFrame([("b", 2.0), ("a", 1.0), ("a", 1.0), ("b", 2.0), (None, None)], "c string, x double")
     assert column_modes(df, ["c", "x"]) == {"c": "a", "x": 1.0}
