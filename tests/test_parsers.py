@@ -125,3 +125,11 @@ def test_waterfall_uses_overrides_as_written(spark, text):
     merged = D.merge_aliases(D.DEFAULT_ALIASES, [("q.7", "Quận 7 (override)"), ("Q7", "never")])
     got = _one(spark, [text], lambda c: D.district_waterfall(c, merged))[0]
     assert got == ("Quận 7 (override)" if "q.7" in text else "Quận 7")
+
+
+def test_unplaced_addresses_are_those_without_a_district(spark):
+    texts = [*ADDRESSES, None, "", " \u00a0", "Đường 3/2, Quận 10", "THỦ ĐỨC", "Nhà Bè, Phường 1, Phường 2, Phường 3, Phường 4", "quận\n2"]
+    df = spark.createDataFrame([(t,) for t in texts], "a string")
+    rows = df.select("a", D.unplaced("a").alias("u"), (D.district_segments("a") == D.OTHER).alias("other")).collect()
+    assert {r["u"] for r in rows} == {True, False}
+    assert all(r["u"] == r["other"] for r in rows)
