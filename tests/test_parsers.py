@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dwellframe.functions import district as D
 from dwellframe.functions import text as X
 from dwellframe.plans import listings as L
+from dwellframe.plans import parsing
 
 
 def _one(spark, values, expr, typ="string"):
@@ -133,3 +134,12 @@ def test_unplaced_addresses_are_those_without_a_district(spark):
     rows = df.select("a", D.unplaced("a").alias("u"), (D.district_segments("a") == D.OTHER).alias("other")).collect()
     assert {r["u"] for r in rows} == {True, False}
     assert all(r["u"] == r["other"] for r in rows)
+
+
+def test_unit_price_outliers_parse_each_text_once(spark, tmp_path):
+    price = F.when(F.col("id") == 8, "900 tỷ").when(F.col("id") == 9, "thỏa thuận").otherwise("2 tỷ")
+    rows = spark.range(10).select(F.col("id").alias("listing_id"), price.alias("gia"), F.lit("50 m²").alias("dien_tich"))
+    rows.write.parquet(str(tmp_path / "listings_raw.parquet"))
+    kept = parsing.outliers_iqr_job(spark, str(tmp_path))
+    assert {r["listing_id"]: r["unit_price"] for r in kept.collect()} == {**dict.fromkeys(range(8), 0.04), 9: None}
+    assert "regexp_extract" not in kept._jdf.queryExecution().optimizedPlan().toString()
