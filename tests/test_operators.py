@@ -169,6 +169,13 @@ def test_split_exact_and_stable(spark, n):
     assert sorted((r.k, r.v, r.split) for r in a) == sorted((r.k, r.v, r.split) for r in b)
 
 
+def test_split_works_its_rows_out_once(spark):
+    df = spark.range(50).select("id", F.regexp_replace(F.col("id").cast("string"), "1", "2").alias("text"))
+    found = seeded_split(df, 42, 0.2)
+    assert found.where("split = 'test'").count() == 10
+    assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_quantile_values_whole_table(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4]], "x double")
     assert quantile_values(df, "x", [0.25, 0.5]) == [1.75, 2.5]
