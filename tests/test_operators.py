@@ -13,6 +13,7 @@ from dwellframe.operators import outliers as O
 from dwellframe.operators import quantiles
 from dwellframe.operators import stats as S
 from dwellframe.operators.quantiles import column_modes, exact_quantiles, order_statistic, quantile_values
+from dwellframe.plans import modeling
 
 
 def test_exact_quantiles_match_numpy_with_refinement(spark):
@@ -169,9 +170,13 @@ def test_split_exact_and_stable(spark, n):
     assert sorted((r.k, r.v, r.split) for r in a) == sorted((r.k, r.v, r.split) for r in b)
 
 
-def test_split_works_its_rows_out_once(spark):
-    df = spark.range(50).select("id", F.regexp_replace(F.col("id").cast("string"), "1", "2").alias("text"))
-    found = seeded_split(df, 42, 0.2)
+def test_split_works_its_rows_out_once(spark, monkeypatch):
+    text = F.regexp_replace(F.col("id").cast("string"), "1", "2").cast("double")
+    names = [*modeling.L.MODEL_NUMERIC, *modeling.L.LABEL_CODED, "gia"]
+    table = spark.range(50).select(F.col("id").alias("listing_id"), *[text.alias(c) for c in names])
+    monkeypatch.setattr(modeling, "clean_from", lambda *_: None)
+    monkeypatch.setattr(modeling.L, "model_table", lambda _: (table, None, None))
+    found = modeling.train_test_split_job(spark, "")
     assert found.where("split = 'test'").count() == 10
     assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
 
