@@ -20,9 +20,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dwellframe.operators.quantiles import quantile_values
+from dwellframe.sources.tables import stored
 
 _EULER = 0.5772156649015329
 
@@ -82,16 +82,15 @@ def isolation_scores(
     limit = int(math.ceil(math.log2(max(psi, 2))))
     rate = min(1.0, 1.5 * psi / max(n, 1) + 1e-9)
     hashable = [F.col(f"`{c}`") for c in df.columns]
+
+    def draw(t) -> F.Column:
+        return F.xxhash64(F.lit(seed), t, *hashable).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+
     trees = F.sequence(F.lit(0), F.lit(n_trees - 1))
-    draws = F.transform(
-        trees,
-        lambda t: F.struct(
-            t.alias("tree"),
-            (F.xxhash64(F.lit(seed), t, *hashable).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)).alias("u"),
-        ),
-    )
-    picked = F.filter(draws, lambda d: d["u"] < F.lit(rate))
-    samples = df.select(*columns, F.explode(picked).alias("d")).select(*columns, "d.tree", "d.u")
+    picked = F.filter(F.transform(trees, lambda t: F.struct(t.alias("tree"), draw(t).alias("u"))), lambda d: d["u"] < F.lit(rate))
+    # Few rows are in any sample. The smallest of a row's draws is found by compiled code, the array only for rows that it lets through.
+    smallest = F.least(*[draw(F.lit(t)) for t in range(n_trees)]) if n_trees > 1 else draw(F.lit(0))
+    samples = df.where(smallest < rate).select(*columns, F.explode(picked).alias("d")).select(*columns, "d.tree", "d.u")
     w = Window.partitionBy("tree").orderBy("u")
     samples = samples.withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= psi).drop("rk", "u")
     schema = "tree int, node long, feature long, split double, left long, right long, size long, sample long"
@@ -100,49 +99,43 @@ def isolation_scores(
     by_tree: dict[int, list] = {}
     for r in forest:
         by_tree.setdefault(r["tree"], []).append(r)
-    packed = []
-    for t, rows in by_tree.items():
-        rows.sort(key=lambda r: r["node"])
-        packed.append(
-            (
-                np.array([r["feature"] for r in rows]),
-                np.array([r["split"] for r in rows]),
-                np.array([r["left"] for r in rows]),
-                np.array([r["right"] for r in rows]),
-                np.array([r["size"] for r in rows], dtype=float),
-            )
-        )
+    packed = [_paths(sorted(rows, key=lambda r: r["node"])) for rows in by_tree.values()]
     norm = _c(psi)
-    c_size = np.vectorize(_c)
-    keep = df.columns
-    schema_out = T.StructType([*df.schema.fields, T.StructField(out, T.DoubleType())])
-
-    def score(batches):
-        for pdf in batches:
-            x = pdf[columns].to_numpy(dtype=float)
-            total = np.zeros(len(pdf))
-            for feat, split, left, right, size in packed:
-                node = np.zeros(len(pdf), dtype=np.int64)
-                depth = np.zeros(len(pdf))
-                for _ in range(limit + 1):
-                    f = feat[node]
-                    inner = f >= 0
-                    if not inner.any():
-                        break
-                    v = x[np.arange(len(pdf)), np.where(inner, f, 0)]
-                    nxt = np.where(v < split[node], left[node], right[node])
-                    depth = depth + inner
-                    node = np.where(inner, nxt, node)
-                total += depth + c_size(size[node])
-            res = pdf[keep].copy()
-            res[out] = np.power(2.0, -(total / max(len(packed), 1)) / norm) if norm > 0 else 0.5
-            yield res
-
-    return df.mapInPandas(score, schema_out)
+
+    # Only the features travel to Python; the other columns of a row stay where they are.
+    @F.pandas_udf("double")
+    def score(features: pd.DataFrame) -> pd.Series:
+        x = features.to_numpy(dtype=float)
+        if norm <= 0:
+            return pd.Series(np.full(len(x), 0.5))
+        total = np.zeros(len(x))
+        first = np.arange(len(x)) * len(columns)
+        values = x.ravel()
+        for feature, split, children, length, levels in packed:
+            node = np.zeros(len(x), dtype=np.int64)
+            for _ in range(levels):
+                node = children[2 * node + ~(values[first + feature[node]] < split[node])]
+            total += length[node]
+        return pd.Series(np.power(2.0, -(total / max(len(packed), 1)) / norm))
+
+    return df.withColumn(out, score(F.struct(*[F.col(f"`{c}`").cast("double").alias(f"f{i}") for i, c in enumerate(columns)])))
+
+
+def _paths(nodes: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
+    """A tree as arrays: feature, split, both children (a leaf is its own child), path length and number of levels."""
+    children = np.array([[r["left"], r["right"]] if r["feature"] >= 0 else [r["node"]] * 2 for r in nodes])
+    depth = np.zeros(len(nodes))
+    # Parents stand before their children.
+    for r in nodes:
+        if r["feature"] >= 0:
+            depth[[r["left"], r["right"]]] = depth[r["node"]] + 1
+    length = depth + np.array([_c(float(r["size"])) for r in nodes])
+    feature = np.array([max(r["feature"], 0) for r in nodes])
+    return feature, np.array([r["split"] for r in nodes]), children.ravel(), length, int(depth.max())
 
 
 def remove_anomalies(df: DataFrame, columns: list[str], contamination: float = 0.05, **kw) -> DataFrame:
     """Drop the ``contamination`` share of rows with the highest scores."""
-    scored = isolation_scores(df, columns, **kw).checkpoint(eager=True)
+    scored = stored(isolation_scores(df, columns, **kw), "anomaly_scores")
     cut = quantile_values(scored, "anomaly_score", [1.0 - contamination])[0]
     return scored.where(F.col("anomaly_score") <= cut)
