@@ -77,6 +77,8 @@ def isolation_scores(
     out: str = "anomaly_score",
 ) -> DataFrame:
     """Add the isolation-forest anomaly score 2^(−E[h(x)] / c(ψ)) (higher = more anomalous)."""
+    # Written once, so that the draws of all trees hash plain columns and not what each was derived from.
+    df = stored(df, "anomaly_rows")
     n = df.count()
     psi = min(sample_size, n)
     limit = int(math.ceil(math.log2(max(psi, 2))))
@@ -90,7 +92,7 @@ def isolation_scores(
     picked = F.filter(F.transform(trees, lambda t: F.struct(t.alias("tree"), draw(t).alias("u"))), lambda d: d["u"] < F.lit(rate))
     # Few rows are in any sample. The smallest of a row's draws is found by compiled code, the array only for rows that it lets through.
     smallest = F.least(*[draw(F.lit(t)) for t in range(n_trees)]) if n_trees > 1 else draw(F.lit(0))
-    samples = df.where(smallest < rate).select(*columns, F.explode(picked).alias("d")).select(*columns, "d.tree", "d.u")
+    samples = df.where((smallest < rate) & (F.size(picked) > 0)).select(*columns, F.explode(picked).alias("d")).select(*columns, "d.tree", "d.u")
     w = Window.partitionBy("tree").orderBy("u")
     samples = samples.withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= psi).drop("rk", "u")
     schema = "tree int, node long, feature long, split double, left long, right long, size long, sample long"
